@@ -9,9 +9,9 @@ starts at cut ``a = 0`` with step ``s = 10``:
 
 The search never moves backwards, so it can stop before the best-scoring cut;
 that is intended, and an argmax over the curve is not a substitute.  The
-search reads only per-cut scalars on the driver.  Cuts are scored in
-speculative batches (``a + s, a + 2s, ...``) so one Spark job serves many
-steps.  Scored cuts can be kept in a state folder, so a stopped search resumes
+search reads only per-cut scalars on the driver.  Cuts are scored in dense
+windows (every cut from ``a`` to ``a + 64 s``) so one Spark job serves many
+steps at every step size.  Scored cuts can be kept in a state folder, so a stopped search resumes
 without rescoring.
 """
 
@@ -49,7 +49,7 @@ class CutSearch:
     """Scores cuts of one ranked graph on demand and caches them (optionally on disk)."""
 
     def __init__(self, ranked: DataFrame, vertices: DataFrame, state_path: str | None = None,
-                 batch: int = 16, m: int | None = None, n_vertices: int | None = None):
+                 batch: int = 64, m: int | None = None, n_vertices: int | None = None):
         self.ranked = ranked
         self.vertices = vertices
         self.spark = ranked.sparkSession
@@ -97,7 +97,9 @@ class CutSearch:
             if a >= self.m:
                 # every cut at or beyond m scores 0: nothing can fall any more
                 return a, a + step
-            self.evaluate([a] + [a + step * j for j in range(1, self.batch + 1)])
+            # score every cut of the window: the halving steps that follow
+            # usually stay inside it, so they need no further Spark job
+            self.evaluate(range(a, min(self.m, a + step * self.batch) + 1))
             for _ in range(self.batch):
                 if self.q(a + step) >= self.q(a):
                     a += step

@@ -81,13 +81,16 @@ class FrontierBFS:
     DAG edges ``(root, parent, child, n_parents)`` into level ``d``.
     """
 
-    def __init__(self, edges: DataFrame, roots: DataFrame, max_levels: int = 100_000):
+    def __init__(self, edges: DataFrame, roots: DataFrame, max_depth: int | None = None,
+                 max_levels: int = 100_000):
         adj = directed_edges(edges)
         frontier = materialize(roots.select("root", F.col("root").alias("id")).distinct())
         self.layers = [frontier]
         self.dags: list[DataFrame] = []
         previous = None
-        for _ in range(max_levels):
+        for depth in range(max_levels):
+            if max_depth is not None and depth >= max_depth:
+                break
             cand = frontier.join(adj, "id").select(
                 "root", F.col("id").alias("parent"), F.col("nbr").alias("child")
             )

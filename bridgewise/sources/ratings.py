@@ -50,7 +50,7 @@ def distinct_events(ratings: DataFrame) -> DataFrame:
 def late_rating_events(ratings: DataFrame, max_delay_s: int = 86400) -> DataFrame:
     """Events whose ingest came strictly more than ``max_delay_s`` after rating."""
     delay = F.unix_micros("ingested_at") - F.unix_micros("rated_at")
-    late = ratings.where(delay > F.lit(max_delay_s) * 1_000_000)
+    late = ratings.where(delay > F.lit(int(max_delay_s) * 1_000_000))
     return (
         late.select(
             "rating_id", "user_id", "video_id", "rated_at", "ingested_at",

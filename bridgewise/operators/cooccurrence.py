@@ -182,8 +182,8 @@ def threshold_choice(interactions: DataFrame, probes: Sequence[int] = (7, 4, 2,
         def edges(t: int) -> int:
             if t > top:
                 return 0
-            # at_least is defined on occurring sizes; take the next occurring one
-            return min(v for k, v in at_least.items() if k >= t)
+            # at_least is defined on occurring sizes; read it at the next occurring one
+            return at_least[min(k for k in at_least if k >= t)]
 
         if edges(probe) > n_users or probe == 1:
             t = probe

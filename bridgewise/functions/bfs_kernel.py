@@ -63,35 +63,64 @@ class Level:
     depth: int
 
 
+class Workspace:
+    """Dense per-(root slot, vertex) arrays reused across blocks of one task.
+
+    Only the entries a block touches are read, written and reset, so the cost
+    of a block is proportional to the states it reaches, not to
+    ``roots x vertices``.
+    """
+
+    def __init__(self, slots: int, n: int):
+        self.slots, self.n = slots, n
+        self.level = np.full(slots * n, -1, dtype=np.int32)
+        self.npar = np.zeros(slots * n, dtype=np.int64)
+        self.w = np.ones(slots * n, dtype=np.float64)
+
+    def reset(self, keys: np.ndarray) -> None:
+        self.level[keys] = -1
+        self.npar[keys] = 0
+        self.w[keys] = 1.0
+
+
 @dataclass
 class BlockTraversal:
     roots: np.ndarray    # root vertex indices, one per row
     levels: list         # list[Level], depth 1 upward
-    npar: np.ndarray     # flattened (row * n + vertex) -> number of parents
-    n: int
+    ws: Workspace
+    touched: np.ndarray  # every state key set by this block
+
+    @property
+    def npar(self) -> np.ndarray:
+        return self.ws.npar
 
     def weights_and_credits(self):
         """Yield ``(level, credit)`` from the deepest level up; credit per DAG edge."""
-        n = self.n
-        w = np.ones(self.roots.size * n, dtype=np.float64)
+        n, w, npar = self.ws.n, self.ws.w, self.ws.npar
         for lev in reversed(self.levels):
             key = lev.row * n + lev.child
-            credit = w[key] / self.npar[key]
-            w += np.bincount(lev.row * n + lev.parent, weights=credit, minlength=w.size)
+            credit = w[key] / npar[key]
+            parents, inverse = np.unique(lev.row * n + lev.parent, return_inverse=True)
+            w[parents] += np.bincount(inverse, weights=credit)
             yield lev, credit
 
+    def release(self) -> None:
+        self.ws.reset(self.touched)
+
 
-def traverse_block(csr: CSR, roots: np.ndarray) -> BlockTraversal:
+def traverse_block(csr: CSR, roots: np.ndarray, ws: Workspace | None = None) -> BlockTraversal:
     """BFS from every root in ``roots`` at once, recording each level's DAG edges."""
     n = csr.n
     b = roots.size
-    level = np.full(b * n, -1, dtype=np.int32)
+    ws = ws or Workspace(b, n)
+    level, npar = ws.level, ws.npar
     rows = np.arange(b, dtype=np.int64)
-    level[rows * n + roots] = 0
+    root_keys = rows * n + roots
+    level[root_keys] = 0
     fr_row, fr_v = rows, roots.astype(np.int64)
     levels = []
+    touched = [root_keys]
     depth = 0
-    npar = np.zeros(b * n, dtype=np.int64)
     while fr_row.size:
         start = csr.indptr[fr_v]
         deg = csr.indptr[fr_v + 1] - start
@@ -108,16 +137,17 @@ def traverse_block(csr: CSR, roots: np.ndarray) -> BlockTraversal:
             break
         rep_row, rep_par, child, pos, key = rep_row[fresh], rep_par[fresh], child[fresh], pos[fresh], key[fresh]
         depth += 1
-        level[key] = depth
-        npar += np.bincount(key, minlength=npar.size)
+        uniq, counts = np.unique(key, return_counts=True)
+        level[uniq] = depth
+        npar[uniq] = counts
+        touched.append(uniq)
         levels.append(Level(rep_row, rep_par, child, pos, depth))
-        uniq = np.unique(key)
         fr_row, fr_v = uniq // n, uniq % n
-    return BlockTraversal(roots.astype(np.int64), levels, npar, n)
+    return BlockTraversal(roots.astype(np.int64), levels, ws, np.concatenate(touched))
 
 
 def block_size_for(n: int, budget_cells: int = 4_000_000, cap: int = 512) -> int:
-    """Roots per block so that the dense ``roots x vertices`` arrays stay bounded."""
+    """Roots per block so that the workspace arrays stay bounded."""
     return int(max(1, min(cap, budget_cells // max(n, 1))))
 
 
@@ -125,10 +155,16 @@ def edge_scores(csr: CSR, roots: np.ndarray) -> np.ndarray:
     """Sum over ``roots`` of credit carried by each undirected edge (not halved)."""
     acc = np.zeros(csr.m, dtype=np.float64)
     bs = block_size_for(csr.n)
+    ws = Workspace(min(bs, max(roots.size, 1)), csr.n)
     for i in range(0, roots.size, bs):
-        trav = traverse_block(csr, roots[i:i + bs])
+        trav = traverse_block(csr, roots[i:i + bs], ws)
+        eids, credits = [], []
         for lev, credit in trav.weights_and_credits():
-            acc += np.bincount(csr.eid[lev.pos], weights=credit, minlength=csr.m)
+            eids.append(csr.eid[lev.pos])
+            credits.append(credit)
+        if eids:
+            acc += np.bincount(np.concatenate(eids), weights=np.concatenate(credits), minlength=csr.m)
+        trav.release()
     return acc
 
 
@@ -136,9 +172,11 @@ def root_distance_stats(csr: CSR, roots: np.ndarray):
     """Per root: vertices reached (root included), sum of hop distances, eccentricity."""
     reached, total, ecc = [], [], []
     bs = block_size_for(csr.n)
+    ws = Workspace(min(bs, max(roots.size, 1)), csr.n)
     for i in range(0, roots.size, bs):
         block = roots[i:i + bs]
-        trav = traverse_block(csr, block)
+        trav = traverse_block(csr, block, ws)
+        trav.release()
         r = np.ones(block.size, dtype=np.int64)
         t = np.zeros(block.size, dtype=np.int64)
         e = np.zeros(block.size, dtype=np.int64)

@@ -154,6 +154,20 @@ CREDITS_SCHEMA = "root bigint, parent bigint, child bigint, credit double"
 SCORES_SCHEMA = "src bigint, dst bigint, betweenness double"
 
 
+_WORKSPACES: dict = {}
+
+
+def _workspace(csr, block):
+    """One reusable kernel workspace per Python worker and graph shape."""
+    slots = bfs_kernel.block_size_for(csr.n)
+    key = (slots, csr.n)
+    ws = _WORKSPACES.get(key)
+    if ws is None:
+        _WORKSPACES.clear()
+        ws = _WORKSPACES[key] = bfs_kernel.Workspace(slots, csr.n)
+    return ws
+
+
 def _kernel_rows(edges: DataFrame, roots: DataFrame | None, schema: str, emit) -> DataFrame:
     bc, n = _broadcast_csr(edges)
     frame = _root_frame(edges, roots, n)
@@ -184,7 +198,7 @@ def bfs_levels(edges: DataFrame, roots: DataFrame | None = None, strategy: str =
         return FrontierBFS(edges, rs).levels()
 
     def emit(csr, block):
-        trav = bfs_kernel.traverse_block(csr, block)
+        trav = bfs_kernel.traverse_block(csr, block, _workspace(csr, block))
         yield pa.RecordBatch.from_arrays(
             [pa.array(csr.ids[block]), pa.array(csr.ids[block]), pa.array(np.zeros(block.size, np.int32))],
             names=["root", "id", "level"])
@@ -194,6 +208,7 @@ def bfs_levels(edges: DataFrame, roots: DataFrame | None = None, strategy: str =
                 [pa.array(csr.ids[block[key // csr.n]]), pa.array(csr.ids[key % csr.n]),
                  pa.array(np.full(key.size, lev.depth, np.int32))],
                 names=["root", "id", "level"])
+        trav.release()
 
     return _kernel_rows(edges, roots, LEVELS_SCHEMA, emit)
 
@@ -209,13 +224,14 @@ def shortest_path_dag(edges: DataFrame, roots: DataFrame | None = None, strategy
         return FrontierBFS(edges, rs).dag().drop("level")
 
     def emit(csr, block):
-        trav = bfs_kernel.traverse_block(csr, block)
+        trav = bfs_kernel.traverse_block(csr, block, _workspace(csr, block))
         for lev in trav.levels:
             key = lev.row * csr.n + lev.child
             yield pa.RecordBatch.from_arrays(
                 [pa.array(csr.ids[block[lev.row]]), pa.array(csr.ids[lev.parent]),
                  pa.array(csr.ids[lev.child]), pa.array(trav.npar[key])],
                 names=["root", "parent", "child", "n_parents"])
+        trav.release()
 
     return _kernel_rows(edges, roots, DAG_SCHEMA, emit)
 
@@ -241,7 +257,7 @@ def edge_credits(edges: DataFrame, roots: DataFrame | None = None, strategy: str
         return out
 
     def emit(csr, block):
-        trav = bfs_kernel.traverse_block(csr, block)
+        trav = bfs_kernel.traverse_block(csr, block, _workspace(csr, block))
         for lev, credit in trav.weights_and_credits():
             arrays = [pa.array(csr.ids[block[lev.row]]), pa.array(csr.ids[lev.parent]),
                       pa.array(csr.ids[lev.child]), pa.array(credit)]
@@ -250,6 +266,7 @@ def edge_credits(edges: DataFrame, roots: DataFrame | None = None, strategy: str
                 arrays.append(pa.array(np.full(lev.row.size, lev.depth, np.int32)))
                 names.append("level")
             yield pa.RecordBatch.from_arrays(arrays, names=names)
+        trav.release()
 
     return _kernel_rows(edges, roots, schema, emit)
 

@@ -22,12 +22,10 @@ def rank_key():
     return F.round(F.col("betweenness") + F.lit(1e-9), 6)
 
 
-def rank_edges(scores: DataFrame) -> DataFrame:
-    """Add ``rank`` (1..m, no gaps) to ``(src, dst, betweenness)`` rows."""
-    spark = scores.sparkSession
-    keyed = scores.withColumn("_key", rank_key())
-    order = [F.col("_key").desc(), F.col("src").asc(), F.col("dst").asc()]
-    sorted_rows = materialize(keyed.orderBy(*order).withColumn("_part", F.spark_partition_id()))
+def row_numbers(df: DataFrame, order: list, name: str) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` (a total order), in parallel."""
+    spark = df.sparkSession
+    sorted_rows = materialize(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_part"]):
@@ -37,11 +35,18 @@ def rank_edges(scores: DataFrame) -> DataFrame:
     within = Window.partitionBy("_part").orderBy(*order)
     return (
         sorted_rows.join(F.broadcast(offset_df), "_part")
-        .withColumn("rank", (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("_key", "_part", "_offset")
+        .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
+        .drop("_part", "_offset")
     )
 
 
+def rank_edges(scores: DataFrame) -> DataFrame:
+    """Add ``rank`` (1..m, no gaps) to ``(src, dst, betweenness)`` rows."""
+    keyed = scores.withColumn("_key", rank_key())
+    order = [F.col("_key").desc(), F.col("src").asc(), F.col("dst").asc()]
+    return row_numbers(keyed, order, "rank").drop("_key")
+
+
 def top_edges(ranked: DataFrame, k: int, offset: int = 0) -> DataFrame:
     """Edges with ``offset < rank <= offset + k``."""
     return ranked.where((F.col("rank") > offset) & (F.col("rank") <= offset + k))

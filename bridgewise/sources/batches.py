@@ -36,6 +36,21 @@ def write_batch(df: DataFrame, path: str, batch: int) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def write_batches(df: DataFrame, path: str, batch_col: str) -> None:
+    """Replace, in one write, the partitions of every batch named in ``df[batch_col]``.
+
+    Batches absent from ``df`` keep their rows; each present batch is replaced whole.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.withColumn("batch", F.col(batch_col).cast("bigint")).write.mode("overwrite") \
+            .partitionBy("batch").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """For upserted tables: the row of each key from its newest batch."""
     from pyspark.sql import Window

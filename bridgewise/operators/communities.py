@@ -10,8 +10,8 @@ starts at cut ``a = 0`` with step ``s = 10``:
 The search never moves backwards, so it can stop before the best-scoring cut;
 that is intended, and an argmax over the curve is not a substitute.  The
 search reads only per-cut scalars on the driver.  Cuts are scored in dense
-windows (every cut from ``a`` to ``a + 64 s``) so one Spark job serves many
-steps at every step size.  Scored cuts can be kept in a state folder, so a stopped search resumes
+windows (every cut from ``a`` to ``a + 64 s``, doubling while the search runs
+past them) so one Spark job serves many steps at every step size.  Scored cuts can be kept in a state folder, so a stopped search resumes
 without rescoring.
 """
 
@@ -93,20 +93,24 @@ class CutSearch:
         if step < 1:
             raise ValueError("step must be at least 1")
         a = start
+        steps = self.batch
         while True:
             if a >= self.m:
                 # every cut at or beyond m scores 0: nothing can fall any more
                 return a, a + step
             # score every cut of the window: the halving steps that follow
             # usually stay inside it, so they need no further Spark job
-            self.evaluate(range(a, min(self.m, a + step * self.batch) + 1))
-            for _ in range(self.batch):
+            self.evaluate(range(a, min(self.m, a + step * steps) + 1))
+            for _ in range(steps):
                 if self.q(a + step) >= self.q(a):
                     a += step
                     if a >= self.m:
                         break
                 else:
                     return a, a + step
+            # the drop lies further out: double the next window, so the number
+            # of scoring jobs grows with the logarithm of the cut
+            steps *= 2
 
     def search(self, step: int = 10) -> SearchResult:
         a, s = 0, step

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,10 +43,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` (eagerly) so later stages do not replay its lineage.
 
     Reliable checkpoints live in the shared checkpoint folder and survive the
-    loss of the executors that computed them.
+    loss of the executors that computed them.  Writing a reliable checkpoint
+    runs a second job over the same partitions, so ``df`` is persisted (memory,
+    spilling to disk) for the length of the write; otherwise that job would
+    recompute the whole lineage.  The copy is released once the files exist.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist(blocking=False)
 
 
 def conf_int(spark: SparkSession, key: str, default: int) -> int:

@@ -1 +1 @@
-"""Sources and sinks: rating tables, raw export lines and reference-format text."""
+"""Sources and sinks: rating tables, raw export lines and scores or communities as text lines."""

@@ -38,7 +38,7 @@ CURVES = {
 
 
 def brute_betweenness(edges):
-    """Reference evaluation of the equal-split credit rule in exact fractions."""
+    """Plain-Python evaluation of the equal-split credit rule in exact fractions."""
     adj = {}
     for a, b in edges:
         adj.setdefault(a, []).append(b)

@@ -69,9 +69,10 @@ def cut_statistics(ranked: DataFrame, vertices: DataFrame, cuts, m: int | None =
             F.lit(0).cast("bigint").alias("n_edges_within"))
     C = chunk or chunk_for(m)
     kc = F.least(F.greatest(F.col("k"), F.lit(0)), F.lit(m))
-    cut_base = materialize(requested.select(
+    # the requested cuts are a local list or a range: cheap to recompute, no checkpoint
+    cut_base = requested.select(
         "k", kc.alias("kc"),
-        F.least(F.lit(m), F.ceil(kc / C) * C).cast("bigint").alias("b")))
+        F.least(F.lit(m), F.ceil(kc / C) * C).cast("bigint").alias("b"))
     bases = cut_base.select("b").distinct()
     kcuts = cut_base.select(F.col("kc").alias("k"), "b").distinct()
 

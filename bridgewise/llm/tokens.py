@@ -29,7 +29,8 @@ FOREIGN = re.compile(f"[^\x00-{chr(PLAIN_END - 1)}]|\u0130")
 RUN = re.compile(r"\s \s|\s $|^ $")
 #: The split pattern of byte-level tokenizers whose file leaves it to the library.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KEPT = 1_500_000
+#: Entries of each look-up; about 150 bytes each.
+KEPT = 700_000
 
 
 def plain_pattern(pattern: str) -> re.Pattern:

@@ -50,8 +50,7 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizers: str | None
 def toxicity_examples(spark: SparkSession, base_dir: str) -> NearestExamples:
     """Examples from the labelled documents, a third of which are held out to measure the scores."""
     labels = read_table(spark, base_dir, "labels").where(_bucket("doc_id", 3) != 1)
-    texts = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return fit_examples(texts.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id"))
+    return fit_examples(read_table(spark, base_dir, "documents"), labels.select("doc_id", F.col("toxic").alias("label")))
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -141,20 +141,21 @@ class NearestExamples:
         return self.known[tuple(sorted(Counter(t for found in hits for t in found).items()))]
 
 
-def fit_examples(texts: DataFrame, max_examples: int = 6000, max_terms: int = 4096) -> NearestExamples:
-    """Learn from ``(doc_id, text, label)``, label 1 or 0; rows with another or no label are left out.
+def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, max_terms: int = 4096) -> NearestExamples:
+    """Learn from ``docs (doc_id, text)`` and ``labels (doc_id, label)``, label 1 or 0; other labels are left out.
 
     At most ``max_examples`` of each label are used, those with the lowest hash of
     their id.  At most ``max_terms`` terms are considered, those with the highest
     log-likelihood ratio of their document counts in the two labels.
     """
-    spark = prepared(texts.sparkSession)
-    texts = texts.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")).where("label in (0, 1)")
-    order = F.xxhash64("doc_id")
-    all_of = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
-    lowest = [texts.where(f"label = {y}").select("doc_id").orderBy(order, "doc_id").limit(max_examples) for y in (0, 1)]
-    ids = F.broadcast(staged(lowest[0].unionByName(lowest[1]), "example-ids"))
-    chosen = staged(texts.join(ids, "doc_id", "left_semi").repartition(4 * spark.sparkContext.defaultParallelism, "doc_id"), "examples")
+    spark = prepared(docs.sparkSession)
+    labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
+    all_of = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    lowest = [labels.where(f"label = {y}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples) for y in (0, 1)]
+    # Of fixed size, so the texts are found without a shuffle of the whole corpus.
+    wanted = F.broadcast(staged(lowest[0].unionByName(lowest[1]), "example-ids"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, "doc_id")
+    chosen = staged(texts.repartition(4 * spark.sparkContext.defaultParallelism, "doc_id"), "examples")
     seen = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
     toxic, clean = seen.get(1, 0), seen.get(0, 0)
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from bridgewise.llm.storage import prepared, staged
 from bridgewise.llm.tokens import Kept
+from bridgewise.llm.words import Words, mixed
 
 STEMS = (3, 4, 5, 6, 7)
 BLOCK = 64
@@ -39,6 +40,26 @@ def terms_of(word: str) -> list[str]:
     return found
 
 
+def sketch(words: np.ndarray, size: int = 16) -> np.ndarray:
+    """The least values of ``size`` hash functions over a text's runs of five words (all of them, if fewer)."""
+    width = min(5, len(words))
+    runs = np.ones(len(words) - width + 1, np.uint64)
+    for i in range(width):
+        runs = mixed(runs + words[i:i + len(runs)])
+    return np.array([mixed(runs + np.uint64(k)).min() for k in range(size)]).view(np.int64)
+
+
+def originals(sketches: np.ndarray) -> list[int]:
+    """Positions of the sketches that share less than half their values with every earlier original."""
+    kept: list[int] = []
+    held = np.empty_like(sketches)
+    for i, own in enumerate(sketches):
+        if not ((held[:len(kept)] == own).mean(axis=1) >= 0.5).any():
+            held[len(kept)] = own
+            kept.append(i)
+    return kept
+
+
 def explaining_terms(examples: list[tuple[int, float, dict[str, int]]]) -> list[str]:
     """The terms that tell the toxic examples, without the other words of much copied texts.
 
@@ -145,7 +166,8 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, m
     """Learn from ``docs (doc_id, text)`` and ``labels (doc_id, label)``, label 1 or 0; other labels are left out.
 
     At most ``max_examples`` of each label are used, those with the lowest hash of
-    their id.  At most ``max_terms`` terms are considered, those with the highest
+    their id.  Of toxic examples that are near copies of each other one is kept:
+    otherwise all words of a much copied text would look toxic.  At most ``max_terms`` terms are considered, those with the highest
     log-likelihood ratio of their document counts in the two labels.
     """
     spark = prepared(docs.sparkSession)
@@ -156,6 +178,17 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, m
     wanted = F.broadcast(staged(lowest[0].unionByName(lowest[1]), "example-ids"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, "doc_id")
     chosen = staged(texts.repartition(4 * spark.sparkContext.defaultParallelism, "doc_id"), "examples")
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words(batch["text"].to_pylist())
+            rows = [sketch(words.hashes[a:b]) for a, b in zip(words.bounds, words.bounds[1:])]
+            yield pa.record_batch([batch["doc_id"], pa.array(rows, pa.list_(pa.int64()))], ["doc_id", "sketch"])
+
+    drawn = chosen.where("label = 1").mapInArrow(sketches, "doc_id long, sketch array<long>").orderBy("doc_id").collect()
+    kept_ids = [(drawn[i]["doc_id"],) for i in originals(np.array([r["sketch"] for r in drawn], np.int64))]
+    distinct = F.broadcast(spark.createDataFrame(kept_ids, "doc_id long"))
+    chosen = chosen.where("label = 0").unionByName(chosen.where("label = 1").join(distinct, "doc_id", "left_semi"))
     seen = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
     toxic, clean = seen.get(1, 0), seen.get(0, 0)
 

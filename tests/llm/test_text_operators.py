@@ -205,6 +205,23 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert all(r.predicted == 0 for r in score_toxicity(table, fit_examples(none, labels)).collect())
 
 
+def test_words_of_a_much_copied_toxic_text_stay_clean(spark):
+    """Made-up words stand for insults; near copies of one toxic text lend their words to clean documents."""
+    rng = random.Random(8)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    insults, copied = ["zorkel", "quimpf", "wexxen"], words(60)
+    rows = [(i, words(30) + rng.sample(insults, 2) * (i % 4 == 0), i % 4 == 0) for i in range(400)]
+    for i in range(400, 480):
+        edited = [*copied]
+        edited[rng.randrange(60)] = words(1)[0]
+        rows.append((i, edited + rng.sample(insults, 2), True))
+    rows += [(i, words(20) + rng.sample(copied, 10), False) for i in range(480, 520)]
+    table = spark.createDataFrame([(i, " ".join(t), "", "") for i, t, _ in rows], SCHEMA)
+    labels = spark.createDataFrame([(i, int(y)) for i, _, y in rows if i < 480], "doc_id long, label int")
+    found = score_toxicity(table, fit_examples(table, labels)).where("predicted = 1").collect()
+    assert {r.doc_id for r in found} == {i for i, _, y in rows if y}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = random.Random(6)
     vectors = [(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(700)] + [(i, [1.0] * 8) for i in range(700, 730)]

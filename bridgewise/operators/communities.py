@@ -11,8 +11,9 @@ The search never moves backwards, so it can stop before the best-scoring cut;
 that is intended, and an argmax over the curve is not a substitute.  The
 search reads only per-cut scalars on the driver.  Cuts are scored in dense
 windows (every cut from ``a`` to ``a + 64 s``, doubling while the search runs
-past them) so one Spark job serves many steps at every step size.  Scored cuts can be kept in a state folder, so a stopped search resumes
-without rescoring.
+past them) so one Spark job serves many steps at every step size.  Scored cuts
+can be kept in a state folder, so a stopped search resumes without rescoring; the
+folder must belong to this ranked graph alone.
 """
 
 from __future__ import annotations
@@ -24,18 +25,11 @@ from pyspark.sql import functions as F
 
 from bridgewise.operators.components import connected_components
 from bridgewise.operators.modularity import cut_statistics
+from bridgewise.sources.batches import read_if_present
 
 CURVE_SCHEMA = "k bigint, n_components bigint, q_num decimal(38,0)"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:  # a missing folder raises an analysis error
-        return False
-
-
 @dataclass
 class SearchResult:
     cut: int
@@ -58,8 +52,9 @@ class CutSearch:
         self.batch = batch
         self.state_path = state_path
         self.curve: dict[int, tuple[int, int | None]] = {}
-        if state_path and _path_exists(self.spark, f"{state_path}/curve"):
-            for row in self.spark.read.parquet(f"{state_path}/curve").collect():
+        saved = read_if_present(self.spark, f"{state_path}/curve", CURVE_SCHEMA) if state_path else None
+        if saved is not None:
+            for row in saved.collect():
                 self.curve[int(row["k"])] = (int(row["n_components"]),
                                              None if row["q_num"] is None else int(row["q_num"]))
 

@@ -149,7 +149,7 @@ def overlap_histogram(interactions: DataFrame, from_shared: int = 1) -> DataFram
     hist = multi
     if from_shared <= 1:
         per_item = pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("f"))
-        contributions = per_item.select((F.col("f") * (F.col("f") - 1) / 2).cast("bigint").alias("c")).unionByName(
+        contributions = per_item.select(F.expr("f * (f - 1) div 2").alias("c")).unionByName(
             multi.select((-F.col("n_shared") * F.col("n_pairs")).cast("bigint").alias("c"))
         )
         ones = contributions.agg(F.sum("c").alias("n_pairs")).select(

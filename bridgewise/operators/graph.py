@@ -72,3 +72,11 @@ def vertex_degrees(edges: DataFrame, keys=()) -> DataFrame:
         edges.select(*keys, F.explode(F.array("src", "dst")).alias("id"))
         .groupBy(*keys, "id").agg(F.count(F.lit(1)).alias("degree"))
     )
+
+
+def fingerprint(edges: DataFrame) -> str:
+    """A name for the edge set that changes with it, whatever the order of its rows."""
+    own = F.xxhash64("src", "dst")
+    row = edges.agg(F.count(F.lit(1)).alias("m"), F.coalesce(F.bit_xor(own), F.lit(0)).alias("x"),
+                    F.coalesce(F.sum(own.cast("decimal(20,0)")), F.lit(0)).alias("s")).first()
+    return f"{row['m']}-{row['x'] % 2**64:016x}-{int(row['s']) % 2**64:016x}"

@@ -271,19 +271,22 @@ def edge_credits(edges: DataFrame, roots: DataFrame | None = None, strategy: str
     return _kernel_rows(edges, roots, schema, emit)
 
 
-def edge_betweenness(edges: DataFrame, strategy: str = "auto") -> DataFrame:
+def edge_betweenness(edges: DataFrame, strategy: str = "auto", roots: DataFrame | None = None) -> DataFrame:
     """Equal-split edge betweenness: half the credit summed over all roots, both ways.
 
     ``edges(src, dst)`` with ``src < dst``.  Every score is at least 1; over a
-    component the scores sum to the total hop distance of its vertex pairs.
+    component the scores sum to the total hop distance of its vertex pairs.  With
+    ``roots`` only theirs are summed, and edges that carry none are left out.
     """
     strategy, m = _choose(edges, strategy)
     spark = edges.sparkSession
     if m == 0:
         return _empty(spark, SCORES_SCHEMA)
     if strategy == "frontier":
-        rs = endpoint_vertices(edges).withColumnRenamed("id", "root")
+        rs = roots if roots is not None else endpoint_vertices(edges).withColumnRenamed("id", "root")
         parts = FrontierBFS(edges, rs).credits()
+        if not parts:
+            return _empty(spark, SCORES_SCHEMA)
         per_level = None
         for part in parts:
             agg = part.groupBy(F.least("parent", "child").alias("src"), F.greatest("parent", "child").alias("dst")) \
@@ -292,7 +295,7 @@ def edge_betweenness(edges: DataFrame, strategy: str = "auto") -> DataFrame:
         return per_level.groupBy("src", "dst").agg((F.sum("c") / 2).alias("betweenness"))
 
     bc, n = _broadcast_csr(edges)
-    frame = _root_frame(edges, None, n)
+    frame = _root_frame(edges, roots, n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csr = bc.value

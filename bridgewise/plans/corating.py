@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from bridgewise.operators import cooccurrence, ranking, traversal
 from bridgewise.operators.communities import CutSearch, SearchResult, communities_at_cut, modularity_sweep
 from bridgewise.operators.components import community_members, connected_components
-from bridgewise.operators.graph import Graph, adjacency_lists, build_graph, edge_count, graph_vertices, vertex_degrees
+from bridgewise.operators.graph import (
+    Graph, adjacency_lists, build_graph, edge_count, fingerprint, graph_vertices, vertex_degrees,
+)
 from bridgewise.operators.modularity import cut_statistics
 from bridgewise.session import materialize, scratch_path
 from bridgewise.sources import ratings as rsrc
+from bridgewise.sources.batches import read_if_present
 from bridgewise.sources.tables import read_table
 from bridgewise.sources.text_output import (
     betweenness_lines, community_lines, read_lines_back, write_sorted_lines,
@@ -26,6 +29,7 @@ from bridgewise.sources.text_output import (
 
 MIN_SHARED = 7
 SEARCH_STEP = 10
+RANKS_SCHEMA = "src bigint, dst bigint, betweenness double, rank bigint"
 
 
 # ------------------------------------------------------------------ building blocks
@@ -60,17 +64,19 @@ class Analysis:
 
     @classmethod
     def of(cls, graph: Graph, state_path: str | None = None) -> "Analysis":
+        """Score and rank the graph.
+
+        With ``state_path``, ranks and scored cuts are kept in a folder below it that
+        is named for the edge set: a later run over the same graph resumes from
+        them, and one over a changed graph starts afresh.
+        """
         spark = graph.edges.sparkSession
         ranked = None
         if state_path:
-            try:
-                ranked = spark.read.parquet(f"{state_path}/ranks")
-                ranked.limit(0).collect()
-            except Exception:  # no saved ranking yet
-                ranked = None
-        if ranked is None:
-            scores = materialize(traversal.edge_betweenness(graph.edges))
-            ranked = ranking.rank_edges(scores)
+            state_path = f"{state_path}/{fingerprint(graph.edges)}"
+            ranked = read_if_present(spark, f"{state_path}/ranks", RANKS_SCHEMA)
+        if ranked is None or ranked.count() != graph.edges.count():  # fewer: the write was cut short
+            ranked = ranking.rank_edges(materialize(traversal.edge_betweenness(graph.edges)))
             if state_path:
                 ranked.write.mode("overwrite").parquet(f"{state_path}/ranks")
                 ranked = spark.read.parquet(f"{state_path}/ranks")
@@ -238,24 +244,24 @@ def vertex_bridge_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_edge_betweenness(spark: SparkSession, base_dir: str, fraction: float = 0.25, seed: int = 17) -> DataFrame:
-    """Estimate betweenness from a hash-sampled subset of roots, scaled up.
+    """Estimate every edge's betweenness from a hash-sampled subset of roots, scaled up.
 
-    Sampling roots is the feature: each root's credits are exact, and the sum
-    over sampled roots is scaled by ``n_vertices / n_sampled`` (an unbiased
-    estimate).  Returns the estimate next to the sample size.
+    Sampling roots is the feature: each root's credits are exact, and their sum is
+    scaled by ``n_vertices / n_roots``.  An edge that no sampled root's shortest
+    paths cross gets 1, the least score an edge can have.  ``n_roots`` is the
+    sample size.
     """
     graph = corating_graph(spark, base_dir)[1]
     vertices = materialize(graph.vertices)
-    roots = vertices.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(10_000)) < int(fraction * 10_000)) \
-        .select(F.col("id").alias("root"))
-    roots = materialize(roots)
+    roots = materialize(
+        vertices.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(10_000)) < round(fraction * 10_000))
+        .select(F.col("id").alias("root")))
     n, s = vertices.count(), roots.count()
-    if s == 0:
-        return spark.createDataFrame([], "src bigint, dst bigint, betweenness double, n_roots bigint")
-    credits = traversal.edge_credits(graph.edges, roots)
-    return credits.groupBy(F.least("parent", "child").alias("src"), F.greatest("parent", "child").alias("dst")) \
-        .agg((F.sum("credit") / 2 * F.lit(n / s)).alias("betweenness")) \
-        .withColumn("n_roots", F.lit(s).cast("bigint"))
+    sums = traversal.edge_betweenness(graph.edges, roots=roots)
+    return graph.edges.select("src", "dst").join(sums, ["src", "dst"], "left").select(
+        "src", "dst",
+        F.greatest(F.lit(1.0), F.coalesce("betweenness", F.lit(0.0)) * F.lit(n / max(s, 1))).alias("betweenness"),
+        F.lit(s).cast("bigint").alias("n_roots"))
 
 
 def component_path_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,7 +277,7 @@ def component_path_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("n_edges"))
     return per_comp.join(n_edges, "component").select(
         "component", "n_vertices", "n_edges",
-        (F.col("n_vertices") * (F.col("n_vertices") - 1) / 2).cast("bigint").alias("n_pairs"),
+        F.expr("n_vertices * (n_vertices - 1) div 2").alias("n_pairs"),
         "total_hops", "diameter",
         (F.col("total_hops") / (F.col("n_vertices") * (F.col("n_vertices") - 1) / 2)).alias("mean_hops"))
 

@@ -40,14 +40,19 @@ def ingest_rating_events(spark: SparkSession, feed: DataFrame, target_dir: str,
 
 
 def ingest_feed_by_year(spark: SparkSession, base_dir: str, target_dir: str) -> DataFrame:
-    """Ingest the whole feed in yearly batches of ``ingested_at``; resumes after a stop."""
+    """Add the events not stored yet, one batch for each year of ``ingested_at`` that has some.
+
+    Progress is judged by event, so a run after a stop goes on where it ended,
+    and a run over a grown feed adds exactly the new events.
+    """
     ratings = read_table(spark, base_dir, "ratings")
-    years = sorted(int(r[0]) for r in ratings.select(F.year("ingested_at")).distinct().collect())
-    done = committed_batches(spark, target_dir, EVENT_SCHEMA)
-    for year in years:
-        if year in done:
-            continue
-        ingest_rating_events(spark, ratings.where(F.year("ingested_at") == year), target_dir, year)
+    stored = read_batches(spark, target_dir, EVENT_SCHEMA)
+    year = F.year("ingested_at")
+    fresh = ratings.join(stored.select("rating_id"), "rating_id", "left_anti").select(year.alias("year")).distinct()
+    years = sorted((r["year"] for r in fresh.collect()), key=lambda y: (y is not None, y))
+    first = max(committed_batches(spark, target_dir, EVENT_SCHEMA), default=0) + 1
+    for batch, wanted in enumerate(years, first):
+        ingest_rating_events(spark, ratings.where(year.eqNullSafe(F.lit(wanted))), target_dir, batch)
     return read_batches(spark, target_dir, EVENT_SCHEMA).drop("batch")
 
 

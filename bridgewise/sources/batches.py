@@ -9,31 +9,42 @@ see the union of committed batches.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet.
+
+    Only a missing folder counts as absent.  Any other fault is raised, since
+    taking a table for empty would repeat or reset what it records.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All committed rows (with their ``batch`` column); empty when nothing is written."""
-    try:
-        return spark.read.schema(f"{schema}, batch bigint").parquet(path)
-    except Exception:  # the folder does not exist yet
-        return spark.createDataFrame([], f"{schema}, batch bigint")
+    found = read_if_present(spark, path, f"{schema}, batch bigint")
+    return spark.createDataFrame([], f"{schema}, batch bigint") if found is None else found
 
 
 def committed_batches(spark: SparkSession, path: str, schema: str) -> set[int]:
     return {int(r["batch"]) for r in read_batches(spark, path, schema).select("batch").distinct().collect()}
 
 
+def _replace_partitions(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+
+
 def write_batch(df: DataFrame, path: str, batch: int) -> None:
     """Replace partition ``batch`` of the table at ``path`` with ``df``."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("overwrite").partitionBy("batch").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    _replace_partitions(df.withColumn("batch", F.lit(batch).cast("bigint")), path)
 
 
 def write_batches(df: DataFrame, path: str, batch_col: str) -> None:
@@ -41,14 +52,7 @@ def write_batches(df: DataFrame, path: str, batch_col: str) -> None:
 
     Batches absent from ``df`` keep their rows; each present batch is replaced whole.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn("batch", F.col(batch_col).cast("bigint")).write.mode("overwrite") \
-            .partitionBy("batch").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    _replace_partitions(df.withColumn("batch", F.col(batch_col).cast("bigint")), path)
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -88,6 +88,6 @@ def item_fanout(interactions: DataFrame, item_col: str = "video_id") -> DataFram
         .agg(F.count(F.lit(1)).alias("n_viewers"))
         .select(
             item_col, "n_viewers",
-            (F.col("n_viewers") * (F.col("n_viewers") - 1) / 2).cast("bigint").alias("n_pairs"),
+            F.expr("n_viewers * (n_viewers - 1) div 2").alias("n_pairs"),
         )
     )

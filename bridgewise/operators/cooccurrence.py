@@ -63,7 +63,9 @@ def prefix_rows(pairs: DataFrame, min_shared: int, keys: Sequence[str] = ()) ->
     bucket, then rank those few rows per viewer.
     """
     keys = list(keys)
-    freq = pairs.groupBy(*keys, "item_id").agg(F.count(F.lit(1)).alias("freq"))
+    # the counts get a shuffle of their own: adaptive execution splits a hot item's rows
+    # only where both sides of the join come straight from a shuffle
+    freq = pairs.groupBy(*keys, "item_id").agg(F.count(F.lit(1)).alias("freq")).repartition(*keys, "item_id")
     ranked = pairs.join(freq, [*keys, "item_id"])
     keep = min_shared - 1
     if keep <= 0:
@@ -88,30 +90,31 @@ def candidate_pairs(pairs: DataFrame, min_shared: int, keys: Sequence[str] = ())
     return a.join(b, [*keys, "item_id"]).where(F.col("u") < F.col("v")).select(*keys, "u", "v").distinct()
 
 
-def verified_overlaps(pairs: DataFrame, candidates: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Exact overlap size of each candidate pair.
+def shared_items(pairs: DataFrame, candidates: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per item that both viewers ``u`` and ``v`` of a candidate pair hold.
 
     Each candidate expands over the items of its smaller side and probes the
     other side's ``(viewer, item)`` rows, so work is the sum of
-    ``min(|I(u)|, |I(v)|)`` over candidates.
+    ``min(|I(u)|, |I(v)|)`` over candidates.  Other candidate columns are kept.
     """
     keys = list(keys)
     sizes = pairs.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("n"))
-    su = sizes.select(*keys, F.col("user_id").alias("u"), F.col("n").alias("nu"))
-    sv = sizes.select(*keys, F.col("user_id").alias("v"), F.col("n").alias("nv"))
-    oriented = (
-        candidates.join(su, [*keys, "u"]).join(sv, [*keys, "v"])
-        .select(
-            *keys, "u", "v",
-            F.when(F.col("nu") <= F.col("nv"), F.col("u")).otherwise(F.col("v")).alias("_small"),
-            F.when(F.col("nu") <= F.col("nv"), F.col("v")).otherwise(F.col("u")).alias("_big"),
-        )
-    )
+    su = sizes.select(*keys, F.col("user_id").alias("u"), F.col("n").alias("_nu"))
+    sv = sizes.select(*keys, F.col("user_id").alias("v"), F.col("n").alias("_nv"))
+    u_smaller = F.col("_nu") <= F.col("_nv")
+    oriented = candidates.join(su, [*keys, "u"]).join(sv, [*keys, "v"]).select(
+        *candidates.columns,
+        F.when(u_smaller, F.col("u")).otherwise(F.col("v")).alias("_small"),
+        F.when(u_smaller, F.col("v")).otherwise(F.col("u")).alias("_big"))
     small_items = pairs.select(*keys, F.col("user_id").alias("_small"), "item_id")
     big_items = pairs.select(*keys, F.col("user_id").alias("_big"), "item_id")
     expanded = oriented.join(small_items, [*keys, "_small"])
-    shared = expanded.join(big_items, [*keys, "_big", "item_id"], "left_semi")
-    return shared.groupBy(*keys, "u", "v").agg(F.count(F.lit(1)).alias("n_shared"))
+    return expanded.join(big_items, [*keys, "_big", "item_id"], "left_semi").select(*candidates.columns, "item_id")
+
+
+def verified_overlaps(pairs: DataFrame, candidates: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Exact number of shared items of each candidate pair that shares any."""
+    return shared_items(pairs, candidates, keys).groupBy(*keys, "u", "v").agg(F.count(F.lit(1)).alias("n_shared"))
 
 
 def cooccurrence_edges(interactions: DataFrame, min_shared: int = 7, keys: Sequence[str] = ()) -> DataFrame:
@@ -163,7 +166,7 @@ def overlap_histogram(interactions: DataFrame, from_shared: int = 1) -> DataFram
     )
 
 
-def threshold_choice(interactions: DataFrame, probes: Sequence[int] = (7, 4, 2, 1)) -> DataFrame:
+def threshold_choice(interactions: DataFrame, probes: Sequence[int] = (7, 4, 3, 2, 1)) -> DataFrame:
     """Smallest threshold ``t >= 1`` whose edge count is at most the number of viewers.
 
     Overlap counts are exact for every size at or above a probe, so probing from

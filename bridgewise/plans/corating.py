@@ -183,9 +183,8 @@ def edge_shared_videos(spark: SparkSession, base_dir: str) -> DataFrame:
     edges = materialize(cooccurrence.cooccurrence_edges(inter, MIN_SHARED))
     top = inter.groupBy("item_id").agg(F.count(F.lit(1)).alias("f")) \
         .orderBy(F.col("f").desc(), F.col("item_id").asc()).limit(1).select(F.col("item_id").alias("top"))
-    a = inter.select(F.col("user_id").alias("src"), "item_id")
-    b = inter.select(F.col("user_id").alias("dst"), "item_id")
-    shared = edges.select("src", "dst").join(a, "src").join(b, ["dst", "item_id"])
+    shared = cooccurrence.shared_items(inter, edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))) \
+        .withColumnsRenamed({"u": "src", "v": "dst"})
     return (
         shared.join(F.broadcast(top), F.col("item_id") == F.col("top"), "left")
         .groupBy("src", "dst")
@@ -196,6 +195,15 @@ def edge_shared_videos(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def video_link_support(spark: SparkSession, base_dir: str, min_shared: int = MIN_SHARED) -> DataFrame:
+    """Per video, the links whose two ends both rated it, and those that need it to exist."""
+    inter = materialize(rating_interactions(spark, base_dir))
+    edges = materialize(cooccurrence.cooccurrence_edges(inter, min_shared))
+    shared = cooccurrence.shared_items(inter, edges.select(F.col("src").alias("u"), F.col("dst").alias("v"), "n_shared"))
+    return shared.groupBy(F.col("item_id").alias("video_id")).agg(
+        F.count(F.lit(1)).alias("n_links"), F.count_if(F.col("n_shared") == min_shared).alias("n_critical"))
+
+
 # ------------------------------------------------------------------ traversal and scores
 
 def bfs_levels(spark: SparkSession, base_dir: str) -> DataFrame:

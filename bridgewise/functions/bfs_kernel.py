@@ -146,15 +146,18 @@ def traverse_block(csr: CSR, roots: np.ndarray, ws: Workspace | None = None) ->
     return BlockTraversal(roots.astype(np.int64), levels, ws, np.concatenate(touched))
 
 
-def block_size_for(n: int, budget_cells: int = 4_000_000, cap: int = 512) -> int:
-    """Roots per block so that the workspace arrays stay bounded."""
-    return int(max(1, min(cap, budget_cells // max(n, 1))))
+def block_size_for(csr: CSR, state_cells: int = 4_000_000, edge_entries: int = 8_000_000, cap: int = 512) -> int:
+    """Roots per block, so that both the workspace and the edges a block expands stay bounded.
+
+    A root expands each edge at most twice; an entry takes about 50 bytes.
+    """
+    return int(max(1, min(cap, state_cells // max(csr.n, 1), edge_entries // max(2 * csr.m, 1))))
 
 
 def edge_scores(csr: CSR, roots: np.ndarray) -> np.ndarray:
     """Sum over ``roots`` of credit carried by each undirected edge (not halved)."""
     acc = np.zeros(csr.m, dtype=np.float64)
-    bs = block_size_for(csr.n)
+    bs = block_size_for(csr)
     ws = Workspace(min(bs, max(roots.size, 1)), csr.n)
     for i in range(0, roots.size, bs):
         trav = traverse_block(csr, roots[i:i + bs], ws)
@@ -171,7 +174,7 @@ def edge_scores(csr: CSR, roots: np.ndarray) -> np.ndarray:
 def root_distance_stats(csr: CSR, roots: np.ndarray):
     """Per root: vertices reached (root included), sum of hop distances, eccentricity."""
     reached, total, ecc = [], [], []
-    bs = block_size_for(csr.n)
+    bs = block_size_for(csr)
     ws = Workspace(min(bs, max(roots.size, 1)), csr.n)
     for i in range(0, roots.size, bs):
         block = roots[i:i + bs]

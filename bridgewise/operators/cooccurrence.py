@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bridgewise.session import materialize
+
 # Salt buckets for the per-viewer top-(t-1) step, so a viewer with a huge item
 # set (a crawler) is ranked in parallel pieces before a bounded final ranking.
 SUFFIX_SALT = 16
@@ -63,9 +65,9 @@ def prefix_rows(pairs: DataFrame, min_shared: int, keys: Sequence[str] = ()) ->
     bucket, then rank those few rows per viewer.
     """
     keys = list(keys)
-    # the counts get a shuffle of their own: adaptive execution splits a hot item's rows
-    # only where both sides of the join come straight from a shuffle
-    freq = pairs.groupBy(*keys, "item_id").agg(F.count(F.lit(1)).alias("freq")).repartition(*keys, "item_id")
+    # stored, so that both sides of the join come straight from a shuffle: only then does
+    # adaptive execution split the rows of a hot item
+    freq = materialize(pairs.groupBy(*keys, "item_id").agg(F.count(F.lit(1)).alias("freq")))
     ranked = pairs.join(freq, [*keys, "item_id"])
     keep = min_shared - 1
     if keep <= 0:

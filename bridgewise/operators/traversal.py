@@ -159,7 +159,7 @@ _WORKSPACES: dict = {}
 
 def _workspace(csr, block):
     """One reusable kernel workspace per Python worker and graph shape."""
-    slots = bfs_kernel.block_size_for(csr.n)
+    slots = bfs_kernel.block_size_for(csr)
     key = (slots, csr.n)
     ws = _WORKSPACES.get(key)
     if ws is None:
@@ -177,7 +177,7 @@ def _kernel_rows(edges: DataFrame, roots: DataFrame | None, schema: str, emit) -
         csr = bc.value
         for batch in batches:
             idx = _root_indices(csr, batch)
-            bs = bfs_kernel.block_size_for(csr.n)
+            bs = bfs_kernel.block_size_for(csr)
             for i in range(0, idx.size, bs):
                 yield from emit(csr, idx[i:i + bs])
 

@@ -14,8 +14,9 @@ from functools import lru_cache
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bridgewise.llm.storage import prepared
+from bridgewise.llm.storage import keyed, prepared, texts_by_row
 
 #: Characters of benchmark text whose automaton goes to the tasks at once.
 BLOCK_CHARS = 1_000_000
@@ -139,5 +140,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **limits: float) -> DataFrame:
     """``docs`` less the documents that hold a benchmark item; all columns stay."""
-    leaked = benchmark_matches(docs, benchmark, **limits).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    rows = keyed(docs)
+    leaked = benchmark_matches(texts_by_row(rows), benchmark, **limits).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(leaked, "_row", "left_anti").select(*docs.columns)

@@ -78,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> D
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encode(text.as_py()) + end
                 rows += [(doc_id, at // ID_BYTES, ids[at:at + step], len(ids) // ID_BYTES) for at in range(0, len(ids), step)]
-            yield pa.record_batch([pa.array(x) for x in zip(*rows)], ["doc_id", "start", "token_ids", "doc_tokens"]) \
+            yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), PIECES.types)], schema=PIECES) \
                 if rows else pa.RecordBatch.from_pylist([], schema=PIECES)
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, token_ids binary, doc_tokens long")

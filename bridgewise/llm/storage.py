@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bridgewise.session import scratch_path, ship_package
 
@@ -21,6 +22,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored ``_row`` that tells rows apart, also those with a null or repeated ``doc_id``."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def texts_by_row(rows: DataFrame) -> DataFrame:
+    """The texts of ``keyed`` rows, with the row's key as their ``doc_id``."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
 def prepared(spark: SparkSession) -> SparkSession:
     """Make the package importable inside Python tasks."""
     ship_package(spark)

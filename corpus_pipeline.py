@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept and returns those it
 keeps, with the same columns.  ``run`` writes every stage's result to the shared
 checkpoint folder before the next one starts, so that a failed run repeats only
 the stage it was in.  The last stage returns the packed token pieces.
+
+Stages tell documents apart by a key of their own for each row, so a null or
+repeated ``doc_id`` neither loses nor multiplies documents.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from bridgewise.llm.decontamination import without_benchmark
 from bridgewise.llm.packing import pack_documents
 from bridgewise.llm.queries import tokenizer_file, toxicity_examples
 from bridgewise.llm.simhash import near_duplicate_groups
-from bridgewise.llm.storage import staged
+from bridgewise.llm.storage import keyed, staged, texts_by_row
 from bridgewise.llm.substrings import remove_repeated_passages
 from bridgewise.llm.toxicity import score_toxicity
 from bridgewise.sources.tables import read_table
@@ -23,21 +26,26 @@ from bridgewise.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that labelled examples don't show to be toxic."""
-    toxic = score_toxicity(docs, toxicity_examples(spark, sf_dir)).where("predicted = 1")
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = keyed(docs)
+    toxic = score_toxicity(texts_by_row(rows), toxicity_examples(spark, sf_dir)).where("predicted = 1")
+    return rows.join(toxic.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = near_duplicate_groups(docs, shingle=4, max_bits=4).where("doc_id = component_id")
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates: that with the smallest id, if any has one."""
+    rows = keyed(docs)
+    groups = near_duplicate_groups(texts_by_row(rows), shingle=4, max_bits=4).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of 35 words that occur more than once."""
-    kept = remove_repeated_passages(docs, 35).select("doc_id", F.col("text").alias("_kept"))
+    rows = keyed(docs)
+    kept = remove_repeated_passages(texts_by_row(rows), 35).select(F.col("doc_id").alias("_row"), F.col("text").alias("_kept"))
     changed = {"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}
-    return docs.drop("text").join(kept, "doc_id").select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
+    return rows.drop("text").join(kept, "_row").select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -126,6 +126,20 @@ def test_shards_are_gapless_and_even(docs, none):
     assert balanced_shards(none, 4).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_outweigh_half_of_it(spark):
+    """Made-up texts: pairs and triples stay whole in a small table, a text with half of all rows does not."""
+    texts = [f"text {i} {'x' * (i % 7)}" for i in range(300) for _ in range(1 + i % 3)] + ["much copied"] * 600
+    rows = balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).collect()
+    held = {}
+    for r in rows:
+        held.setdefault(r.text, set()).add(r.shard)
+    assert len(held.pop("much copied")) > 1
+    assert all(len(shards) == 1 for shards in held.values())
+    sizes = Counter(r.shard for r in rows for _ in range(len(r.text) + 1))
+    assert max(sizes.values()) < 1.1 * min(sizes.values())
+    assert sorted((r.shard, r.slot) for r in rows) == [(s, i) for s in range(4) for i in range(sum(r.shard == s for r in rows))]
+
+
 def test_near_duplicates_equal_brute_force(docs, none, texts):
     def print_of(text):
         words = (text or "").encode().lower().split()

@@ -1,10 +1,13 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts become TF-IDF vectors over the terms that set toxic examples apart.  A term
-is a word or the beginning of one, so inflected forms meet.  The nearest
-examples by exact cosine vote with their similarity as weight.  An inverted index
-keeps each term's largest weight in every block of examples; blocks whose upper
-bound can't reach the current nearest are never scored.
+The nearest examples by exact TF-IDF cosine vote with their similarity as weight,
+in two ways.  Over all words, the examples that a text resembles as a whole tell
+whether it is a version of a labelled text.  Over the terms that set toxic
+examples apart, a new text meets those that share its insults.  A term is a word
+or the beginning of one, so inflected forms meet.  The higher score counts.
+
+The terms' inverted index keeps each term's largest weight in every block of
+examples; blocks whose upper bound can't reach the current nearest are never scored.
 """
 
 from __future__ import annotations
@@ -23,10 +26,13 @@ from pyspark.sql import functions as F
 
 from bridgewise.llm.storage import prepared, staged
 from bridgewise.llm.tokens import Kept
+from bridgewise.llm.whole_texts import WholeTexts, word_counts
 from bridgewise.llm.words import Words, mixed
 
 STEMS = (3, 4, 5, 6, 7)
 BLOCK = 64
+#: Texts whose words are hashed at once.
+SLICE = 512
 #: The least share of toxic documents among those with a term, were both labels as frequent.
 PURITY = 0.98
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -104,6 +110,7 @@ class NearestExamples:
     base: float
     clean_weight: float = 1.0  # how many clean texts a clean example stands for, against a toxic one
     neighbours: int = 15
+    whole: WholeTexts = field(default_factory=lambda: WholeTexts([]))
     postings: dict[str, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -148,27 +155,38 @@ class NearestExamples:
             best = sorted(best)[:self.neighbours]
         return [(-s, i) for s, _, i in best]
 
-    def votes(self, counts: dict[str, int]) -> tuple[float, list[int]]:
+    def polled(self, found: list[tuple[float, int]], examples: NearestExamples | WholeTexts) -> tuple[float, list[int]]:
         """The share of toxic votes and the examples that gave them; one vote's weight stays with the base rate."""
-        found = self.nearest(counts)
-        weight = np.array([1 / (1.1 - s) for s, _ in found])
+        if not found:
+            return float(min(1, self.base)), []
         at = [i for _, i in found]
-        weight *= np.where(self.labels[at] == 1, 1, self.clean_weight) if found else 1
-        score = (weight @ self.labels[at] + self.base) / (weight.sum() + 1) if found else self.base
-        return float(min(1, score)), self.ids[at[:3]].tolist()
+        labels = examples.labels[at]
+        weight = np.array([1 / (1.1 - s) for s, _ in found]) * np.where(labels == 1, 1, examples.clean_weight)
+        return float(min(1, (weight @ labels + self.base) / (weight.sum() + 1))), examples.ids[at[:3]].tolist()
+
+    def votes(self, counts: dict[str, int]) -> tuple[float, list[int]]:
+        return self.polled(self.nearest(counts), self)
 
-    def score(self, text: str | None) -> tuple[float, list[int]]:
+    def score(self, text: str | None, words: np.ndarray) -> tuple[float, list[int]]:
+        """The score and evidence of a text with these word hashes."""
         hits = filter(None, map(self.terms.__getitem__, (text or "").split()))
-        return self.known[tuple(sorted(Counter(t for found in hits for t in found).items()))]
+        by_terms = self.known[tuple(sorted(Counter(t for found in hits for t in found).items()))]
+        alike = self.whole.nearest(words)
+        if not alike:
+            return by_terms
+        as_whole = self.polled(alike, self.whole)
+        return by_terms if by_terms[1] and by_terms[0] > as_whole[0] else as_whole
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, max_terms: int = 4096) -> NearestExamples:
     """Learn from ``docs (doc_id, text)`` and ``labels (doc_id, label)``, label 1 or 0; other labels are left out.
 
     At most ``max_examples`` of each label are used, those with the lowest hash of
-    their id.  Of toxic examples that are near copies of each other one is kept:
-    otherwise all words of a much copied text would look toxic.  At most ``max_terms`` terms are considered, those with the highest
-    log-likelihood ratio of their document counts in the two labels.
+    their id.  All of them are indexed by all their words.  Terms are learned from
+    one of several toxic examples that are near copies of each other: otherwise all
+    words of a much copied text would look toxic.  At most ``max_terms`` terms are
+    considered, those with the highest log-likelihood ratio of their document
+    counts in the two labels.
     """
     spark = prepared(docs.sparkSession)
     labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
@@ -179,6 +197,21 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, m
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, "doc_id")
     chosen = staged(texts.repartition(4 * spark.sparkContext.defaultParallelism, "doc_id"), "examples")
 
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = word_counts(batch["text"].to_pylist())
+            yield pa.record_batch([batch["doc_id"], batch["label"], pa.array([w.tobytes() for w, _ in own], pa.binary()),
+                                   pa.array([n.astype(np.uint32).tobytes() for _, n in own], pa.binary())], ["doc_id", "label", "words", "counts"])
+
+    # As Arrow buffers, which the examples' arrays read in place.
+    drawn = chosen.mapInArrow(words_of, "doc_id long, label int, words binary, counts binary").toArrow()
+    words, counts = ([np.frombuffer(x.as_buffer(), kind) for x in drawn[c]] for c, kind in (("words", np.uint64), ("counts", np.uint32)))
+    known_labels = drawn["label"].to_pylist()
+    sampled = Counter(known_labels)
+    whole = WholeTexts(list(zip(drawn["doc_id"].to_pylist(), known_labels, words, counts)),
+                       all_of.get(0, 0) * sampled[1] / max(1, sampled[0] * all_of.get(1, 0)) or 1.0)
+    del drawn, words, counts
+
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Words(batch["text"].to_pylist())
@@ -225,18 +258,18 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, m
     # Toxic texts without a known term, among all without one.
     silent = toxic - sum(y for _, y, _ in examples)
     quiet = clean - sum(1 - y for _, y, _ in examples)
-    return NearestExamples(idf, examples, (silent + 0.5) / (silent + quiet * clean_weight + 1), clean_weight)
+    return NearestExamples(idf, examples, (silent + 0.5) / (silent + quiet * clean_weight + 1), clean_weight, whole=whole)
 
 
 def score_toxicity(docs: DataFrame, model: NearestExamples, threshold: float = 0.7) -> DataFrame:
     """``(doc_id, score, predicted, evidence)`` for every document.
 
-    ``evidence`` lists the ids of up to three nearest examples.  A text without
-    any known term, an empty or a null one gets the rate of toxic examples among
-    such texts.
+    ``evidence`` lists the ids of up to three nearest examples.  A text that has no
+    known term and resembles no example, an empty or a null one gets the rate of
+    toxic examples among texts without a known term.
     """
     name = uuid.uuid4().hex
-    sent = prepared(docs.sparkSession).sparkContext.broadcast((model.idf, model.examples, model.base, model.clean_weight, model.neighbours))
+    sent = prepared(docs.sparkSession).sparkContext.broadcast((model.idf, model.examples, model.base, model.clean_weight, model.neighbours, model.whole))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if name not in _loaded:  # kept by the worker for its next tasks
@@ -244,7 +277,12 @@ def score_toxicity(docs: DataFrame, model: NearestExamples, threshold: float = 0
             _loaded[name] = NearestExamples(*sent.value)
         own = _loaded[name]
         for batch in batches:
-            scores, evidence = zip(*(own.score(t.as_py()) for t in batch["text"])) if len(batch) else ((), ())
+            found = []
+            for at in range(0, len(batch), SLICE):
+                texts = batch["text"].slice(at, SLICE).to_pylist()
+                words = Words(texts, lower=True)
+                found += [own.score(t, words.hashes[a:b]) for t, a, b in zip(texts, words.bounds, words.bounds[1:])]
+            scores, evidence = zip(*found) if found else ((), ())
             yield pa.record_batch([batch["doc_id"], pa.array(scores, pa.float64()), pa.array([int(s >= threshold) for s in scores], pa.int32()),
                                    pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "predicted", "evidence"])
 

@@ -24,6 +24,7 @@ from bridgewise.llm.tokens import TokenEncoder, read_tokenizer
 from bridgewise.llm.toxicity import fit_examples, score_toxicity
 from bridgewise.llm.vector_search import quantized, top_products
 from bridgewise.llm.warc import read_archives, write_archives
+from bridgewise.llm.whole_texts import NEAR, WholeTexts
 from bridgewise.session import scratch_path
 
 SCHEMA = "doc_id long, text string, shard string, score string"  # the last two clash with result names
@@ -236,6 +237,41 @@ def test_words_of_a_much_copied_toxic_text_stay_clean(spark):
     assert {r.doc_id for r in found} == {i for i, _, y in rows if y}
 
 
+def test_versions_of_labelled_texts_are_found_whatever_their_words(spark):
+    """Made-up words; toxic texts 300 to 349 are copies of one text, 350 has no copy, and neither holds a known insult."""
+    rng = random.Random(9)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    edited = lambda text: [*text[:10], *words(3), *text[13:]]
+    copied, single = words(60), words(60)
+    rows = [(i, words(40) + ["zorkel"] * (i % 4 == 0), i % 4 == 0) for i in range(300)]
+    rows += [(i, copied, True) for i in range(300, 350)] + [(350, single, True)]
+    new = [(400, copied, True), (401, edited(copied), True), (402, edited(single), True), (403, edited(rows[1][1]), False), (404, words(60), False)]
+    table = spark.createDataFrame([(i, " ".join(t), "", "") for i, t, _ in rows + new], SCHEMA)
+    labels = spark.createDataFrame([(i, int(y)) for i, _, y in rows], "doc_id long, label int")
+    found = {r.doc_id: r for r in score_toxicity(table, fit_examples(table, labels)).collect()}
+    assert {i for i, r in found.items() if r.predicted} == {i for i, _, y in rows + new if y}
+    assert found[402].evidence == [350] and found[403].evidence == [1]
+
+
+def test_whole_texts_equal_brute_force():
+    rng = np.random.default_rng(3)
+    draw = lambda: np.unique((rng.zipf(1.3, 60) % 900).astype(np.uint64), return_counts=True)
+    examples = [(i, i % 2, *draw()) for i in range(150)]
+    index = WholeTexts(examples)
+    idf = {w: math.log(151 / n) for w, n in Counter(w for e in examples for w in e[2].tolist()).items()}
+    vector = lambda words, counts: {w: (1 + math.log(n)) * idf.get(w, math.log(151)) for w, n in zip(words.tolist(), counts.tolist())}
+    size = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    for i in range(150):
+        words, counts = examples[i][2:]
+        half = np.arange(len(words)) % 3 > 0
+        words, counts = np.append(words[half], np.uint64(5000 + i)), np.append(counts[half], 1)
+        own = vector(words, counts)
+        all_of = [(sum(x * v.get(w, 0) for w, x in own.items()) / size(own) / size(v), j) for j, e in enumerate(examples) for v in [vector(*e[2:])]]
+        want = sorted((x for x in all_of if x[0] >= NEAR), key=lambda x: -x[0])[:15]
+        got = index.nearest(np.repeat(words, counts))
+        assert [s for s, _ in got] == pytest.approx([s for s, _ in want], abs=1e-4) and {j for _, j in got} == {j for _, j in want}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = random.Random(6)
     vectors = [(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(700)] + [(i, [1.0] * 8) for i in range(700, 730)]

@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgewise.llm.decontamination import benchmark_matches
+from bridgewise.llm.hard_negatives import mine_hard_negatives
 from bridgewise.llm.language_model import score_texts
 from bridgewise.llm.packing import pack_documents
+from bridgewise.llm.periodic_runs import collapse_runs
 from bridgewise.llm.sharding import balanced_shards
+from bridgewise.llm.shingle_join import similar_documents
 from bridgewise.llm.simhash import near_duplicate_groups
 from bridgewise.llm.substrings import remove_repeated_passages
 from bridgewise.llm.token_files import read_token_files, write_token_files
@@ -109,3 +112,25 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     vectors = quantized(read_table(spark, base_dir, "embeddings"))
     return top_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How often texts repeat themselves back to back, their strongest run, and digests of all runs and of what is left."""
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    best = F.col("strongest")
+    return collapse_runs(docs, shortest=24, power=3).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"),
+        best["period"].alias("period"), F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth vector."""
+    whole = quantized(vectors, "label")
+    return mine_hard_negatives(whole, whole.where("vec_id % 50 = 0"), positives=5, negatives=3, lowest=50, highest=95)
+
+
+def similar_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's number of five-word shingles and its group of documents that share 80 percent of them."""
+    return similar_documents(read_table(spark, base_dir, "documents"), size=5, percent=80)

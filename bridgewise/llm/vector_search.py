@@ -24,12 +24,12 @@ QUERIES = 4096
 FOUND = "query_id long, vec_id long, score long"
 
 
-def quantized(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """``(vec_id, vector)`` with components ``floor(scale * x)``; vectors that are null or hold null or non-finite parts are left out."""
+def quantized(vectors: DataFrame, *others: str, scale: int = 256) -> DataFrame:
+    """``(vec_id, *others, vector)`` with components ``floor(scale * x)``; vectors that are null or hold null or non-finite parts are left out."""
     parts = F.transform("embedding", lambda x: x.cast("double"))
     sound = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     return (vectors.where(F.col("embedding").isNotNull()).where(sound)
-            .select("vec_id", F.transform(parts, lambda x: F.floor(x * scale)).alias("vector")))
+            .select("vec_id", *others, F.transform(parts, lambda x: F.floor(x * scale)).alias("vector")))
 
 
 class BallTree:

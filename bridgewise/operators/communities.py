@@ -8,12 +8,11 @@ starts at cut ``a = 0`` with step ``s = 10``:
 3. otherwise halve ``s`` (10, 5, 2, 1) and resume from the same ``a``.
 
 The search never moves backwards, so it can stop before the best-scoring cut;
-that is intended, and an argmax over the curve is not a substitute.  The
-search reads only per-cut scalars on the driver.  Cuts are scored in dense
-windows (every cut from ``a`` to ``a + 64 s``, doubling while the search runs
-past them) so one Spark job serves many steps at every step size.  Scored cuts
-can be kept in a state folder, so a stopped search resumes without rescoring; the
-folder must belong to this ranked graph alone.
+that is intended, and an argmax over the curve is not a substitute.  All cuts
+are scored once, as one distributed table, and each step size reads one row of
+it: the first fall.  The table can be kept in a state folder, so a stopped
+search resumes without rescoring; the folder must belong to this ranked graph
+alone.
 """
 
 from __future__ import annotations
@@ -24,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgewise.operators.components import connected_components
-from bridgewise.operators.modularity import cut_statistics
+from bridgewise.operators.modularity import cut_curve, cut_statistics
+from bridgewise.session import materialize
 from bridgewise.sources.batches import read_if_present
 
 CURVE_SCHEMA = "k bigint, n_components bigint, q_num decimal(38,0)"
@@ -40,82 +40,66 @@ class SearchResult:
 
 
 class CutSearch:
-    """Scores cuts of one ranked graph on demand and caches them (optionally on disk)."""
+    """Searches the scored cuts of one ranked graph (kept on disk if a folder is given)."""
 
     def __init__(self, ranked: DataFrame, vertices: DataFrame, state_path: str | None = None,
-                 batch: int = 64, m: int | None = None, n_vertices: int | None = None):
+                 m: int | None = None, n_vertices: int | None = None):
         self.ranked = ranked
-        self.vertices = vertices
         self.spark = ranked.sparkSession
         self.m = ranked.count() if m is None else m
         self.n_vertices = vertices.count() if n_vertices is None else n_vertices
-        self.batch = batch
         self.state_path = state_path
-        self.curve: dict[int, tuple[int, int | None]] = {}
-        saved = read_if_present(self.spark, f"{state_path}/curve", CURVE_SCHEMA) if state_path else None
-        if saved is not None:
-            for row in saved.collect():
-                self.curve[int(row["k"])] = (int(row["n_components"]),
-                                             None if row["q_num"] is None else int(row["q_num"]))
-
-    def _clamp(self, k: int) -> int:
-        return max(0, min(int(k), self.m))
-
-    def evaluate(self, cuts) -> None:
-        missing = sorted({self._clamp(k) for k in cuts} - set(self.curve))
-        if not missing:
-            return
-        rows = cut_statistics(self.ranked, self.vertices, missing, m=self.m,
-                              n_vertices=self.n_vertices).collect()
-        fresh = []
-        for row in rows:
-            value = (int(row["n_components"]), None if row["q_num"] is None else int(row["q_num"]))
-            self.curve[int(row["k"])] = value
-            fresh.append((int(row["k"]), value[0], row["q_num"]))
-        if self.state_path and fresh:
-            self.spark.createDataFrame(fresh, CURVE_SCHEMA).write.mode("append").parquet(f"{self.state_path}/curve")
-
-    def q(self, k: int) -> int:
-        self.evaluate([k])
-        return self.curve[self._clamp(k)][1]
-
-    def components(self, k: int) -> int:
-        self.evaluate([k])
-        return self.curve[self._clamp(k)][0]
+        self._curve: DataFrame | None = None
+
+    @property
+    def curve(self) -> DataFrame:
+        """``(k, n_components, q_num)`` for every cut ``k = 0..m``."""
+        if self._curve is None:
+            path = f"{self.state_path}/curve"
+            saved = read_if_present(self.spark, path, CURVE_SCHEMA) if self.state_path else None
+            if saved is None or saved.count() != self.m + 1:
+                saved = cut_curve(self.ranked, self.m, self.n_vertices).select("k", "n_components", "q_num")
+                if self.state_path:
+                    saved.write.mode("overwrite").parquet(path)
+                    saved = self.spark.read.schema(CURVE_SCHEMA).parquet(path)
+                else:
+                    saved = materialize(saved)
+            self._curve = saved
+        return self._curve
+
+    def _first_fall(self, start: int, step: int) -> tuple[int, int] | None:
+        """The last cut before the first fall, and how many components the fall adds; None without a fall."""
+        good = self.curve.where((F.col("k") >= start) & ((F.col("k") - start) % step == 0) & (F.col("k") < self.m))
+        good = good.withColumn("next", F.least(F.col("k") + step, F.lit(self.m)))
+        after = self.curve.select(F.col("k").alias("next"), F.col("q_num").alias("q_next"), F.col("n_components").alias("n_next"))
+        falls = good.join(after, "next").where("q_next < q_num")
+        row = falls.agg(F.min(F.struct("k", (F.col("n_next") - F.col("n_components")).alias("more"))).alias("fall")).first()
+        return row["fall"] and (int(row["fall"]["k"]), int(row["fall"]["more"]))
+
+    def _end(self, start: int, step: int) -> int:
+        """Where advancing stops if nothing falls: every cut at or beyond ``m`` scores 0."""
+        return start + step * max(0, -(-(self.m - start) // step))
 
     def first_drop(self, start: int = 0, step: int = 10) -> tuple[int, int]:
         """``(last_good, first_drop)``: advance by ``step`` while the score does not fall."""
         if step < 1:
             raise ValueError("step must be at least 1")
-        a = start
-        steps = self.batch
-        while True:
-            if a >= self.m:
-                # every cut at or beyond m scores 0: nothing can fall any more
-                return a, a + step
-            # score every cut of the window: the halving steps that follow
-            # usually stay inside it, so they need no further Spark job
-            self.evaluate(range(a, min(self.m, a + step * steps) + 1))
-            for _ in range(steps):
-                if self.q(a + step) >= self.q(a):
-                    a += step
-                    if a >= self.m:
-                        break
-                else:
-                    return a, a + step
-            # the drop lies further out: double the next window, so the number
-            # of scoring jobs grows with the logarithm of the cut
-            steps *= 2
+        fall = self._first_fall(start, step)
+        good = fall[0] if fall else self._end(start, step)
+        return good, good + step
 
     def search(self, step: int = 10) -> SearchResult:
-        a, s = 0, step
+        a = 0
         if self.m == 0:
             return SearchResult(0, None, self.n_vertices, 0, self.n_vertices)
         while True:
-            good, drop = self.first_drop(a, s)
-            if self.components(drop) - self.components(good) <= 1 or s <= 1:
-                return SearchResult(good, self.q(good), self.components(good), self.m, self.n_vertices)
-            a, s = good, s // 2
+            fall = self._first_fall(a, step)
+            a, more = fall or (self._end(a, step), 0)
+            if more <= 1 or step <= 1:
+                break
+            step //= 2
+        last = self.curve.where(F.col("k") == min(a, self.m)).first()
+        return SearchResult(a, int(last["q_num"]), int(last["n_components"]), self.m, self.n_vertices)
 
 
 def communities_at_cut(ranked: DataFrame, vertices: DataFrame, cut: int) -> DataFrame:
@@ -127,5 +111,5 @@ def communities_at_cut(ranked: DataFrame, vertices: DataFrame, cut: int) -> Data
 def modularity_sweep(ranked: DataFrame, vertices: DataFrame) -> DataFrame:
     """Component count and modularity at every cut ``k = 0..m``."""
     m = ranked.count()
-    cuts = ranked.sparkSession.range(0, m + 1).withColumnRenamed("id", "k")
-    return cut_statistics(ranked, vertices, cuts, m=m).select("k", "n_components", "q_num", "modularity")
+    scored = cut_curve(ranked, m, vertices.count()) if m else cut_statistics(ranked, vertices, [0], m=0)
+    return scored.select("k", "n_components", "q_num", "modularity")

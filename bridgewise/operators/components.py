@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from bridgewise.session import materialize
 
+HUB_ROWS = 1_000_000
+
 
 def _normalized(edges: DataFrame, keys: list[str], a: str, b: str) -> DataFrame:
     return (
@@ -26,27 +28,46 @@ def _normalized(edges: DataFrame, keys: list[str], a: str, b: str) -> DataFrame:
     )
 
 
+def _beside_least(rows: DataFrame, least: DataFrame, keys: list[str], hub_rows: int | None) -> DataFrame:
+    """``rows`` with the smallest neighbour of their ``_a``.
+
+    A vertex with over ``hub_rows`` rows would fill one task of a shuffled join.  The few
+    there are get broadcast instead, so their rows stay where they are.
+    """
+    on = [*keys, "_a"]
+    if hub_rows is None:
+        return rows.join(least.drop("_n"), on)
+    hubs = least.where(F.col("_n") > hub_rows).select(*on, F.col("_mb").alias("_hub"))
+    marked = rows.join(F.broadcast(hubs), on, "left")
+    others = marked.where(F.col("_hub").isNull()).drop("_hub").join(least.drop("_n"), on)
+    return marked.where(F.col("_hub").isNotNull()).withColumnRenamed("_hub", "_mb").unionByName(others)
+
+
 def component_labels(edges: DataFrame, keys: Sequence[str] = (), src: str = "src", dst: str = "dst",
-                     max_rounds: int = 200) -> DataFrame:
+                     max_rounds: int = 200, hub_rows: int = HUB_ROWS) -> DataFrame:
     """Label every edge endpoint with the smallest vertex id of its component.
 
-    Returns ``(*keys, id, component)`` for vertices that appear in ``edges``.
+    Returns ``(*keys, id, component)`` for vertices that appear in ``edges``.  A vertex
+    with more than ``hub_rows`` neighbours and over a thousandth of all edges (so there are
+    a few thousand at most) has them labelled in many tasks.
     """
     keys = list(keys)
     current = materialize(_normalized(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()), keys, src, dst))
+    rows = 2 * current.count()
+    hubs = max(hub_rows, rows // 1000) if rows > hub_rows else None
+    least = lambda df: df.groupBy(*keys, "_a").agg(F.min("_b").alias("_mb"), F.count(F.lit(1)).alias("_n"))
     for _ in range(max_rounds):
         # large star: connect each strictly larger neighbour of a to min(N(a) + a)
         both = current.select(*keys, F.col("_u").alias("_a"), F.col("_v").alias("_b")).unionByName(
             current.select(*keys, F.col("_v").alias("_a"), F.col("_u").alias("_b")))
-        mins = both.groupBy(*keys, "_a").agg(F.min("_b").alias("_mb"))
-        large = both.where(F.col("_b") > F.col("_a")).join(mins, [*keys, "_a"]).select(
+        large = _beside_least(both.where(F.col("_b") > F.col("_a")), least(both), keys, hubs).select(
             *keys, F.col("_b").alias("_x"), F.least("_a", "_mb").alias("_y"))
         large = _normalized(large, keys, "_x", "_y")
         # small star: connect a and its smaller neighbours to the smallest of them
         lower = large.select(*keys, F.col("_v").alias("_a"), F.col("_u").alias("_b"))
-        mins2 = lower.groupBy(*keys, "_a").agg(F.min("_b").alias("_mb"))
-        small = lower.join(mins2, [*keys, "_a"]).select(*keys, F.col("_b").alias("_x"), F.col("_mb").alias("_y")) \
-            .unionByName(mins2.select(*keys, F.col("_a").alias("_x"), F.col("_mb").alias("_y")))
+        mins = least(lower)
+        small = _beside_least(lower, mins, keys, hubs).select(*keys, F.col("_b").alias("_x"), F.col("_mb").alias("_y")) \
+            .unionByName(mins.select(*keys, F.col("_a").alias("_x"), F.col("_mb").alias("_y")))
         nxt = materialize(_normalized(small, keys, "_x", "_y"))
         cols = [*keys, "_u", "_v"]
         diff = (
@@ -75,11 +96,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def component_count(labels: DataFrame) -> DataFrame:
-    """Number of components, singletons included, from ``(id, component)`` labels."""
-    return labels.agg(F.count_distinct("component").cast("bigint").alias("n_components"))
-
-
 def community_members(labels: DataFrame) -> DataFrame:
     """One row per component: smallest member, ascending member list, size.
 

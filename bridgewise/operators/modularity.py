@@ -1,4 +1,4 @@
-"""Modularity of pruned graphs along a fixed edge ranking, for many cuts at once.
+"""Modularity of pruned graphs along a fixed edge ranking, for every cut at once.
 
 ``G_k`` is the graph without its ``k`` top-ranked edges, keeping every vertex.
 With ``m`` original edges, ``L(k)`` the original edges (removed ones included)
@@ -13,41 +13,193 @@ This equals ``1/(2m) * sum_c sum_{i<j in c} [A_ij - d_i d_j / (2m)]`` with
 Newman's modularity).  Since every edge of ``G_k`` lies inside a component,
 ``D_c = 2 E_k(c)`` with ``E_k(c)`` the edges of ``G_k`` in ``c``.
 
-Many cuts are scored together without building every ``G_k``.  Cuts are grouped
-under *base* cuts ``b`` (multiples of a chunk ``C`` about ``sqrt(m)``, capped at
-``m``).  One keyed connected-components run labels every base graph.  For a cut
-``k`` with base ``b >= k``, ``G_k`` is ``G_b`` plus the ``b - k`` edges ranked in
-``(k, b]``.  Those few edges are contracted onto base components and a second
-keyed run merges them.  The statistics are the base statistics corrected for
-the touched components only.  Work is about ``m*sqrt(m)`` rows for all ``m + 1``
-cuts, against ``m^2/2`` for building each cut's graph.
+Going down from cut ``m``, edges come back one by one, the lowest-ranked first.
+Only an edge between two components merges them, so the merges form a tree.  Every
+term changes by an amount that one walk over the merges gives: two components of
+``E_a`` and ``E_b`` edges become one of ``E_a + E_b + 1``.  An original edge starts to
+count in ``L`` at the first merge that joins its ends.
+
+Ranks are dealt into blocks of ``BLOCK`` edges, and one task walks the merges of a
+block.  It needs the components that the lower-ranked blocks have left, and finds
+them by halving: the lower-ranked half of all blocks is contracted, the edges of the
+other half are renamed to the contracted vertices, and both halves go on apart.  Each
+halving is one keyed components run over at most all edges, so the rows grow with
+``m * log(m / BLOCK)``.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgewise.operators.components import component_labels
-from bridgewise.session import materialize
+from bridgewise.session import materialize, ship_package
 
+BLOCK = 1 << 17
 DEC = "decimal(38,0)"
+WEIGHT, EDGE, LINK = range(3)
+STEPS = f"k bigint, block bigint, merges bigint, squares {DEC}, links bigint"
+
+
+class Merges:
+    """Components that grow edge by edge, and the rank at which any two were joined."""
+
+    def __init__(self):
+        self.parent: dict[int, int] = {}
+        self.joined: dict[int, int] = {}
+        self.size: dict[int, int] = {}
+        self.edges: dict[int, int] = {}
+
+    def root(self, v: int) -> int:
+        while v in self.parent:
+            v = self.parent[v]
+        return v
+
+    def add(self, a: int, b: int, rank: int) -> tuple[int, int]:
+        """Whether the edge merges two components, and by how much the sum of squared edge counts grows."""
+        a, b = self.root(a), self.root(b)
+        here = self.edges.get(a, 0)
+        if a == b:
+            self.edges[a] = here + 1
+            return 0, 2 * here + 1
+        there = self.edges.get(b, 0)
+        if self.size.get(a, 1) < self.size.get(b, 1):
+            a, b = b, a
+        # The smaller side hangs below the larger, so paths stay short and keep their ranks.
+        self.parent[b], self.joined[b] = a, rank
+        self.size[a] = self.size.get(a, 1) + self.size.get(b, 1)
+        self.edges[a] = here + there + 1
+        return 1, (here + there + 1) ** 2 - here ** 2 - there ** 2
+
+    def joined_at(self, a: int, b: int) -> int:
+        """The rank of the edge that first joined ``a`` and ``b``."""
+        rank = 0
+        while a != b:
+            # Ranks fall towards the root: the side that was joined earlier moves up.
+            if self.joined.get(a, 0) < self.joined.get(b, 0):
+                a, b = b, a
+            rank = self.joined[a]
+            a = self.parent[a]
+        return rank
+
+
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How each cut of a block differs from the cut above the block, from rows sorted by block and kind."""
+    block, merges, added, links = None, Merges(), [], {}
+
+    def steps() -> pa.RecordBatch:
+        rows, n, squares, joined = [], 0, 0, 0
+        for rank, merged, more in added:
+            n, squares, joined = n + merged, squares + more, joined + links.get(rank, 0)
+            rows.append((rank - 1, block, n, squares, joined))
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.decimal128(38, 0), pa.int64())
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["k", "block", "merges", "squares", "links"])
+
+    for batch in batches:
+        for own, kind, a, b, value in zip(*(batch[c].to_pylist() for c in ("block", "kind", "a", "b", "value"))):
+            if own != block:
+                if added:
+                    yield steps()
+                block, merges, added, links = own, Merges(), [], {}
+            if kind == WEIGHT:
+                merges.edges[a] = value
+            elif kind == EDGE:
+                added.append((value, *merges.add(a, b, value)))
+            else:
+                rank = merges.joined_at(a, b)
+                links[rank] = links.get(rank, 0) + value
+    if added:
+        yield steps()
+
+
+def _contracted(edges: DataFrame, halvings: int) -> DataFrame:
+    """``(block, kind, a, b, value)``: what each block needs to walk its merges.
+
+    Edges carry their rank.  Links are all original edges, counted by their ends, in the
+    block that joins these.  Weights are the edges inside a contracted vertex.
+    """
+    rows = edges.select(F.lit(0).cast("bigint").alias("node"), "block", F.explode(F.array(F.lit(EDGE), F.lit(LINK))).alias("kind"),
+                        F.col("src").alias("a"), F.col("dst").alias("b"), F.col("rank").alias("value"))
+    weights = rows.where("false").select("node", "a", "value")
+    for depth in range(halvings - 1, -1, -1):
+        rows = materialize(rows)
+        # The half with the higher ranks comes first, as those edges stay in the graph longest.
+        first = F.shiftright("block", depth) % 2 == 1
+        kept = rows.where((F.col("kind") == EDGE) & first)
+        labels = materialize(component_labels(kept.where("a != b"), keys=["node"], src="a", dst="b"))
+        label = lambda end: labels.select("node", F.col("id").alias(end), F.col("component").alias(f"{end}_label"))
+        named = (rows.join(label("a"), ["node", "a"], "left").join(label("b"), ["node", "b"], "left")
+                 .withColumns({f"{end}_label": F.coalesce(f"{end}_label", end) for end in "ab"}))
+        up = F.when(F.col("kind") == EDGE, first).otherwise(F.col("a_label") == F.col("b_label"))
+        named = materialize(named.withColumn("up", up))
+        inside = named.where((F.col("kind") == EDGE) & F.col("up")).select("node", F.col("a_label").alias("a"), F.lit(1).cast("bigint").alias("value"))
+        moved = weights.join(label("a"), ["node", "a"], "left").select("node", F.coalesce("a_label", "a").alias("a"), "value")
+        after = moved.unionByName(inside).groupBy("node", "a").agg(F.sum("value").alias("value"))
+        rows = named.select(
+            (2 * F.col("node") + F.col("up").cast("bigint")).alias("node"), "block", "kind",
+            *(F.when(F.col("up"), F.col(end)).otherwise(F.col(f"{end}_label")).alias(end) for end in "ab"), "value")
+        touched = rows.where(F.col("kind") == EDGE).select("node", F.explode(F.array("a", "b")).alias("a")).distinct()
+        weights = materialize(
+            weights.withColumn("node", 2 * F.col("node") + 1).unionByName(after.withColumn("node", 2 * F.col("node")))
+            .join(touched, ["node", "a"], "left_semi"))
+    ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    links = rows.where(F.col("kind") == LINK).groupBy("node", *ends).agg(F.count(F.lit(1)).alias("value"))
+    columns = lambda df, kind: df.select(F.col("node").alias("block"), F.lit(kind).alias("kind"), "a", "b", "value")
+    return (columns(rows.where(F.col("kind") == EDGE), EDGE).unionByName(columns(links, LINK))
+            .unionByName(columns(weights.withColumn("b", F.col("a")), WEIGHT)))
+
+
+def _degree_squares(edges: DataFrame) -> DataFrame:
+    """``(rank, degrees)``: by how much each edge raises the sum of squared degrees when it comes back.
+
+    A vertex's edges are numbered inside each block and offset by its counts over
+    blocks, so no task sorts all edges of a hub.
+    """
+    ends = edges.select("rank", "block", F.explode(F.array("src", "dst")).alias("id"))
+    before = Window.partitionBy("id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ends.groupBy("id", "block").agg(F.count(F.lit(1)).alias("n")).select(
+        "id", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    within = F.row_number().over(Window.partitionBy("id", "block").orderBy(F.desc("rank")))
+    return (ends.withColumn("place", within).join(offsets, ["id", "block"])
+            .groupBy("rank").agg(F.sum(2 * (F.col("offset") + F.col("place")) - 1).alias("degrees")))
 
-CUT_STATS_SCHEMA = "k bigint, n_components bigint, q_num decimal(38,0), modularity double"
-
-
-def chunk_for(m: int) -> int:
-    return max(1, math.isqrt(max(m, 1)))
 
+def cut_curve(ranked: DataFrame, m: int, n_vertices: int, block: int = BLOCK) -> DataFrame:
+    """``(k, n_components, n_edges_within, q_num, modularity)`` for every cut ``k = 0..m``.
 
-def _dec(c):
-    return F.col(c).cast(DEC) if isinstance(c, str) else c.cast(DEC)
+    ``ranked`` has ``(src, dst, rank)`` with ranks ``1..m``.
+    """
+    spark = ranked.sparkSession
+    ship_package(spark)
+    rank = F.col("rank").cast("bigint")
+    halvings = max(0, -(-m // block) - 1).bit_length()
+    edges = ranked.select("src", "dst", rank.alias("rank"), F.floor((rank - 1) / block).alias("block"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = _contracted(edges, halvings).repartition(parts, "block")
+    order = F.when(F.col("kind") == EDGE, -F.col("value"))
+    steps = rows.sortWithinPartitions("block", "kind", order).mapInArrow(_walk, STEPS)
+    within = Window.partitionBy("block").orderBy(F.desc("k"))
+    steps = steps.join(_degree_squares(edges).withColumn("k", F.col("rank") - 1), "k").select(
+        "k", "block", "merges", "squares", "links", F.sum(F.col("degrees").cast(DEC)).over(within).alias("degrees"))
+    steps = materialize(steps)
+    # The lowest cut of a block holds the block's totals, which all lower blocks start from.
+    sums = ("merges", "squares", "links", "degrees")
+    above = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    start = steps.where(F.col("k") == F.col("block") * block).select(
+        "block", *(F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in sums))
+    whole = steps.join(start, "block").select("k", *((F.col(c) + F.col(f"{c}_above")).cast(DEC).alias(c) for c in sums))
+    bare = spark.range(1).select(F.lit(m).cast("bigint").alias("k"), *(F.lit(0).cast(DEC).alias(c) for c in sums))
+    q_num = F.lit(4 * m).cast(DEC) * F.col("links") - F.lit(4).cast(DEC) * F.col("squares") + F.col("degrees")
+    return whole.unionByName(bare).select(
+        "k", (F.lit(n_vertices) - F.col("merges")).cast("bigint").alias("n_components"), F.col("links").cast("bigint").alias("n_edges_within"),
+        q_num.cast(DEC).alias("q_num")).withColumn("modularity", F.col("q_num").cast("double") / F.lit(8.0 * m * m))
 
 
 def cut_statistics(ranked: DataFrame, vertices: DataFrame, cuts, m: int | None = None,
-                   n_vertices: int | None = None, chunk: int | None = None) -> DataFrame:
+                   n_vertices: int | None = None, block: int = BLOCK) -> DataFrame:
     """Score ``G_k`` for every requested cut ``k``.
 
     ``ranked`` has ``(src, dst, rank)`` with ranks ``1..m``; ``vertices`` has
@@ -55,125 +207,17 @@ def cut_statistics(ranked: DataFrame, vertices: DataFrame, cuts, m: int | None =
     above ``m`` act as ``m``.  Returns ``(k, n_components, q_num, modularity)``
     plus ``n_edges_within`` (``L``), one row per requested cut.
     """
-    spark = ranked.sparkSession
     m = ranked.count() if m is None else m
     n_vertices = vertices.count() if n_vertices is None else n_vertices
     if isinstance(cuts, DataFrame):
         requested = cuts.select(F.col("k").cast("bigint").alias("k")).distinct()
     else:
-        requested = spark.createDataFrame([(int(k),) for k in sorted(set(cuts))], "k bigint")
+        requested = ranked.sparkSession.createDataFrame([(int(k),) for k in sorted(set(cuts))], "k bigint")
     if m == 0:
         return requested.select(
             "k", F.lit(n_vertices).cast("bigint").alias("n_components"),
             F.lit(None).cast(DEC).alias("q_num"), F.lit(None).cast("double").alias("modularity"),
             F.lit(0).cast("bigint").alias("n_edges_within"))
-    C = chunk or chunk_for(m)
-    kc = F.least(F.greatest(F.col("k"), F.lit(0)), F.lit(m))
-    # the requested cuts are a local list or a range: cheap to recompute, no checkpoint
-    cut_base = requested.select(
-        "k", kc.alias("kc"),
-        F.least(F.lit(m), F.ceil(kc / C) * C).cast("bigint").alias("b"))
-    bases = cut_base.select("b").distinct()
-    kcuts = cut_base.select(F.col("kc").alias("k"), "b").distinct()
-
-    edges = ranked.select("src", "dst", F.col("rank").cast("bigint").alias("r"))
-    # --- base graphs: edges with rank > b, for every used base b < r
-    base_edges = edges.select(
-        "src", "dst", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                           (F.floor((F.col("r") - 1) / C) * C).cast("bigint"),
-                                           F.lit(C).cast("bigint"))).alias("b")
-    ).join(bases, "b", "left_semi")
-    base_edges = materialize(base_edges)
-    labels = materialize(component_labels(base_edges, keys=["b"]))  # (b, id, component)
-
-    comp_size = labels.groupBy("b").agg(F.count(F.lit(1)).alias("_lab"),
-                                        F.count_distinct("component").alias("_nc"))
-    e_per_comp = materialize(
-        base_edges.join(labels.withColumnRenamed("id", "src"), ["b", "src"])
-        .groupBy("b", "component").agg(F.count(F.lit(1)).alias("e")))
-    sum_e2 = e_per_comp.groupBy("b").agg(F.sum(_dec("e") * _dec("e")).alias("_e2"))
-    base_deg = materialize(
-        base_edges.select("b", F.explode(F.array("src", "dst")).alias("id"))
-        .groupBy("b", "id").agg(F.count(F.lit(1)).alias("d")))
-    sum_d2 = base_deg.groupBy("b").agg(F.sum(_dec("d") * _dec("d")).alias("_s2"))
-
-    # --- original edges that can cross components at base b: rank <= b
-    hi = ((m - 1) // C) * C
-    lo = (F.ceil(F.col("r") / C) * C).cast("bigint")
-    base_list = F.concat(
-        F.when(lo <= F.lit(hi), F.sequence(lo, F.lit(hi).cast("bigint"), F.lit(C).cast("bigint")))
-        .otherwise(F.array().cast("array<bigint>")),
-        F.array(F.lit(m).cast("bigint")))
-    removed = edges.select("src", "dst", F.explode(F.array_distinct(base_list)).alias("b")) \
-        .join(bases, "b", "left_semi")
-    lab_src = labels.select("b", F.col("id").alias("src"), F.col("component").alias("sa"))
-    lab_dst = labels.select("b", F.col("id").alias("dst"), F.col("component").alias("sb"))
-    mapped = removed.join(lab_src, ["b", "src"], "left").join(lab_dst, ["b", "dst"], "left").select(
-        "b", F.coalesce("sa", "src").alias("sa"), F.coalesce("sb", "dst").alias("sb"))
-    cross = materialize(mapped.where(F.col("sa") != F.col("sb"))
-                        .groupBy("b", "sa", "sb").agg(F.count(F.lit(1)).alias("cnt")))
-    n_cross = cross.groupBy("b").agg(F.sum("cnt").alias("_x"))
-
-    base_stats = (
-        bases.join(comp_size, "b", "left").join(sum_e2, "b", "left")
-        .join(sum_d2, "b", "left").join(n_cross, "b", "left")
-        .select(
-            "b",
-            (F.lit(n_vertices) - F.coalesce("_lab", F.lit(0)) + F.coalesce("_nc", F.lit(0))).alias("nc_b"),
-            F.coalesce("_e2", F.lit(0).cast(DEC)).alias("e2_b"),
-            F.coalesce("_s2", F.lit(0).cast(DEC)).alias("s2_b"),
-            (F.lit(m) - F.coalesce("_x", F.lit(0))).alias("l_b"))
-    )
-
-    # --- per cut: the edges ranked in (k, b], contracted onto base components
-    J = F.ceil(F.col("r") / C)
-    extra = edges.select("src", "dst", "r", ((J - 1) * C + 1).cast("bigint").alias("_k0")) \
-        .where(F.col("_k0") <= F.col("r") - 1) \
-        .select("src", "dst", F.explode(F.sequence("_k0", (F.col("r") - 1).cast("bigint"))).alias("k"))
-    extra = materialize(extra.join(kcuts, "k").join(lab_src, ["b", "src"], "left").join(lab_dst, ["b", "dst"], "left")
-                        .select("k", "b", "src", "dst", F.coalesce("sa", "src").alias("sa"),
-                                F.coalesce("sb", "dst").alias("sb")))
-    merged = component_labels(extra.where(F.col("sa") != F.col("sb")), keys=["k"], src="sa", dst="sb")
-    touched = extra.select("k", "b", F.explode(F.array("sa", "sb")).alias("S")).distinct()
-    touched = materialize(
-        touched.join(merged.withColumnRenamed("id", "S"), ["k", "S"], "left")
-        .select("k", "b", "S", F.coalesce("component", "S").alias("c"))
-        .join(e_per_comp.select("b", F.col("component").alias("S"), "e"), ["b", "S"], "left")
-        .select("k", "b", "S", "c", F.coalesce("e", F.lit(0)).alias("e")))
-    extra_in_c = extra.join(touched.select("k", F.col("S").alias("sa"), "c"), ["k", "sa"]) \
-        .groupBy("k", "c").agg(F.count(F.lit(1)).alias("x"))
-    per_c = touched.groupBy("k", "c").agg(F.sum("e").alias("es")) \
-        .join(extra_in_c, ["k", "c"], "left") \
-        .select("k", "c", (F.col("es") + F.coalesce("x", F.lit(0))).alias("ek"))
-    adj_e2 = per_c.groupBy("k").agg(F.sum(_dec("ek") * _dec("ek")).alias("_new"), F.count(F.lit(1)).alias("_nlab")) \
-        .join(touched.groupBy("k").agg(F.sum(_dec("e") * _dec("e")).alias("_old"),
-                                        F.count(F.lit(1)).alias("_nt")), "k") \
-        .select("k", (F.col("_new") - F.col("_old")).alias("de2"),
-                (F.col("_nlab") - F.col("_nt")).alias("dnc"))
-    ta = touched.select("k", F.col("S").alias("sa"), F.col("c").alias("ca"))
-    tb = touched.select("k", F.col("S").alias("sb"), F.col("c").alias("cb"))
-    adj_l = kcuts.join(cross, "b").join(ta, ["k", "sa"]).join(tb, ["k", "sb"]) \
-        .where(F.col("ca") == F.col("cb")).groupBy("k").agg(F.sum("cnt").alias("dl"))
-    inc = extra.select("k", "b", F.explode(F.array("src", "dst")).alias("id")) \
-        .groupBy("k", "b", "id").agg(F.count(F.lit(1)).alias("xi"))
-    adj_s2 = inc.join(base_deg, ["b", "id"], "left").select(
-        "k", F.coalesce("d", F.lit(0)).alias("d"), "xi") \
-        .groupBy("k").agg(F.sum((_dec("d") + _dec("xi")) * (_dec("d") + _dec("xi")) - _dec("d") * _dec("d")).alias("ds2"))
-
-    per_cut = (
-        kcuts.join(base_stats, "b")
-        .join(adj_e2, "k", "left").join(adj_l, "k", "left").join(adj_s2, "k", "left")
-        .select(
-            "k",
-            (F.col("nc_b") + F.coalesce("dnc", F.lit(0))).cast("bigint").alias("n_components"),
-            (F.col("e2_b") + F.coalesce("de2", F.lit(0).cast(DEC))).alias("e2"),
-            (F.col("s2_b") + F.coalesce("ds2", F.lit(0).cast(DEC))).alias("s2"),
-            (F.col("l_b") + F.coalesce("dl", F.lit(0))).cast("bigint").alias("n_edges_within"))
-        .select(
-            "k", "n_components", "n_edges_within",
-            (F.lit(4 * m).cast(DEC) * _dec("n_edges_within") - F.lit(4).cast(DEC) * F.col("e2") + F.col("s2"))
-            .cast(DEC).alias("q_num"))
-        .withColumn("modularity", F.col("q_num").cast("double") / F.lit(8.0 * m * m))
-    )
-    return cut_base.join(per_cut.withColumnRenamed("k", "kc"), "kc").select(
-        "k", "n_components", "q_num", "modularity", "n_edges_within")
+    curve = cut_curve(ranked, m, n_vertices, block).withColumnRenamed("k", "_cut")
+    cut = F.least(F.greatest(F.col("k"), F.lit(0)), F.lit(m))
+    return requested.withColumn("_cut", cut).join(curve, "_cut").select("k", "n_components", "q_num", "modularity", "n_edges_within")

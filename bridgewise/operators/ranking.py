@@ -47,11 +47,6 @@ def rank_edges(scores: DataFrame) -> DataFrame:
     return row_numbers(keyed, order, "rank").drop("_key")
 
 
-def top_edges(ranked: DataFrame, k: int, offset: int = 0) -> DataFrame:
-    """Edges with ``offset < rank <= offset + k``."""
-    return ranked.where((F.col("rank") > offset) & (F.col("rank") <= offset + k))
-
-
 def remove_top_edges(ranked: DataFrame, k: int) -> DataFrame:
     """Edges left after removing the top ``k`` ranks."""
     return ranked.where(F.col("rank") > k)

@@ -2,9 +2,12 @@
 
 Two strategies compute the same results:
 
-* ``frontier`` - pure DataFrame joins, one level at a time, for all roots at
-  once (optionally in root batches).  It has no per-executor size limit: the
-  graph is never held whole anywhere.  Each level is checkpointed.
+* ``frontier`` - pure DataFrame joins, one level at a time.  It has no per-executor
+  size limit: the graph is never held whole anywhere.  64 roots share the rows of a
+  level: a row holds a vertex and a bit for each root that reaches it there.  Each
+  level is checkpointed.  Betweenness takes the roots in batches, adds up each
+  batch's credit per edge before the next one starts, and can keep these sums, so that
+  a stopped run resumes after its last batch.
 * ``broadcast`` - the adjacency is broadcast as CSR arrays, roots are spread
   over tasks, and each task runs the NumPy block kernel over its roots
   (``mapInArrow``).  Chosen only when the edge count is at most
@@ -17,6 +20,7 @@ Two strategies compute the same results:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +29,15 @@ from pyspark.sql import functions as F
 
 from bridgewise.functions import bfs_kernel
 from bridgewise.operators.graph import directed_edges, endpoint_vertices
+from bridgewise.operators.ranking import row_numbers
 from bridgewise.session import conf_int, default_parallelism, materialize, ship_package
+from bridgewise.sources.batches import committed_batches, read_batches, write_batch
 
 MAX_BROADCAST_EDGES_KEY = "bridgewise.traversal.maxBroadcastEdges"
 DEFAULT_MAX_BROADCAST_EDGES = 5_000_000
+ROOT_BATCH_KEY = "bridgewise.traversal.rootBatch"
+DEFAULT_ROOT_BATCH = 4096
+PACK = 64
 
 
 # ---------------------------------------------------------------- strategy choice
@@ -77,69 +86,98 @@ def _root_indices(csr, batch: pa.RecordBatch) -> np.ndarray:
 class FrontierBFS:
     """Level-by-level BFS for all given roots with DataFrame joins.
 
-    ``layers[d]`` holds ``(root, id)`` at level ``d``; ``dags[d-1]`` holds the
-    DAG edges ``(root, parent, child, n_parents)`` into level ``d``.
+    Roots are numbered and dealt into packs of 64.  ``layers[d]`` holds ``(pack, id,
+    bits)``: bit ``i`` is set if the pack's root ``i`` has ``id`` at level ``d``.
     """
 
     def __init__(self, edges: DataFrame, roots: DataFrame, max_depth: int | None = None,
                  max_levels: int = 100_000):
-        adj = directed_edges(edges)
-        frontier = materialize(roots.select("root", F.col("root").alias("id")).distinct())
+        self.adjacent = directed_edges(edges)
+        numbered = row_numbers(roots.select("root").where("root IS NOT NULL").distinct(), [F.col("root")], "_n")
+        place = (F.col("_n") - 1) % PACK
+        numbered = numbered.select("root", F.floor((F.col("_n") - 1) / PACK).alias("pack"), place.cast("int").alias("place"))
+        self.packs = materialize(numbered.groupBy("pack").agg(
+            F.transform(F.sort_array(F.collect_list(F.struct("place", "root"))), lambda r: r["root"]).alias("roots")))
+        frontier = materialize(numbered.select("pack", F.col("root").alias("id"), F.expr("shiftleft(1L, place)").alias("bits")))
         self.layers = [frontier]
-        self.dags: list[DataFrame] = []
-        previous = None
+        previous = frontier.where("false")
         for depth in range(max_levels):
             if max_depth is not None and depth >= max_depth:
                 break
-            cand = frontier.join(adj, "id").select(
-                "root", F.col("id").alias("parent"), F.col("nbr").alias("child")
-            )
-            fresh = cand.join(frontier.select("root", F.col("id").alias("child")), ["root", "child"], "left_anti")
-            if previous is not None:
-                fresh = fresh.join(previous.select("root", F.col("id").alias("child")), ["root", "child"], "left_anti")
-            dag = materialize(fresh.withColumn(
-                "n_parents", F.count(F.lit(1)).over(Window.partitionBy("root", "child"))
-            ))
-            if dag.isEmpty():
+            met = frontier.join(self.adjacent, "id").groupBy("pack", F.col("nbr").alias("id")).agg(F.bit_or("bits").alias("bits"))
+            # A neighbour of a level lies on it, on the one before or on the one after.
+            known = frontier.unionByName(previous).groupBy("pack", "id").agg(F.bit_or("bits").alias("known"))
+            fresh = met.join(known, ["pack", "id"], "left").select(
+                "pack", "id", F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0).cast("bigint")))).alias("bits"))
+            nxt = materialize(fresh.where("bits != 0"))
+            if nxt.isEmpty():
                 break
-            nxt = materialize(dag.select("root", F.col("child").alias("id")).distinct())
-            self.dags.append(dag)
             self.layers.append(nxt)
             previous, frontier = frontier, nxt
         else:
             raise RuntimeError("BFS did not finish within max_levels")
 
+    def _unpacked(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """One row for each root whose bit is set."""
+        own = F.transform(F.filter(F.sequence(F.lit(0), F.size("roots") - 1), lambda i: F.call_function("bit_get", F.col("bits"), i) == 1),
+                          lambda i: F.get("roots", i))
+        return rows.join(self.packs, "pack").select(F.explode(own).alias("root"), *columns)
+
     def levels(self) -> DataFrame:
-        out = None
-        for d, layer in enumerate(self.layers):
-            part = layer.select("root", "id", F.lit(d).cast("int").alias("level"))
-            out = part if out is None else out.unionByName(part)
-        return out
-
-    def dag(self) -> DataFrame:
-        out = None
-        for d, dag in enumerate(self.dags, start=1):
-            part = dag.select("root", "parent", "child", F.col("n_parents").cast("bigint"),
-                              F.lit(d).cast("int").alias("level"))
-            out = part if out is None else out.unionByName(part)
-        return out
-
-    def credits(self) -> list[DataFrame]:
-        """Credits per level, computed from the deepest level up."""
-        result = []
-        below = None  # (root, id, s) = sum of credit a vertex received from its children
-        for dag in reversed(self.dags):
-            if below is None:
-                credit = dag.select("root", "parent", "child", (F.lit(1.0) / F.col("n_parents")).alias("credit"))
-            else:
-                credit = dag.join(
-                    below.select("root", F.col("id").alias("child"), "s"), ["root", "child"], "left"
-                ).select("root", "parent", "child",
-                         ((F.lit(1.0) + F.coalesce("s", F.lit(0.0))) / F.col("n_parents")).alias("credit"))
-            credit = materialize(credit)
-            result.append(credit)
-            below = credit.groupBy("root", F.col("parent").alias("id")).agg(F.sum("credit").alias("s"))
-        return result
+        layers = (layer.withColumn("level", F.lit(d)) for d, layer in enumerate(self.layers))
+        return self._unpacked(reduce(DataFrame.unionByName, layers), "id", "level")
+
+    def dags(self) -> Iterator[tuple[int, DataFrame]]:
+        """``(root, parent, child, n_parents)`` into each level, from the deepest level up."""
+        for d in range(len(self.layers) - 1, 0, -1):
+            above = self.layers[d - 1].join(self.adjacent, "id").select("pack", F.col("id").alias("parent"), F.col("nbr").alias("child"), "bits")
+            below = self.layers[d].select("pack", F.col("id").alias("child"), F.col("bits").alias("reached"))
+            both = above.join(below, ["pack", "child"]).withColumn("bits", F.col("bits").bitwiseAND(F.col("reached"))).where("bits != 0")
+            n_parents = F.count(F.lit(1)).over(Window.partitionBy("root", "child"))
+            yield d, self._unpacked(both, "parent", "child").withColumn("n_parents", n_parents)
+
+    def credits(self) -> Iterator[DataFrame]:
+        """``(root, parent, child, credit, level)`` for each level, from the deepest level up."""
+        below = None  # (root, child, s): the credit a vertex received from its children
+        for d, dag in self.dags():
+            received = F.lit(0.0)
+            if below is not None:
+                dag, received = dag.join(below, ["root", "child"], "left"), F.coalesce("s", F.lit(0.0))
+            credit = materialize(dag.select("root", "parent", "child", ((1 + received) / F.col("n_parents")).alias("credit"),
+                                            F.lit(d).alias("level")))
+            yield credit
+            below = credit.groupBy("root", F.col("parent").alias("child")).agg(F.sum("credit").alias("s"))
+
+
+def _union(parts: Iterator[DataFrame], empty: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts, empty)
+
+
+def _batched_scores(edges: DataFrame, roots: DataFrame, state_path: str | None, batch_roots: int) -> DataFrame:
+    """``(src, dst, partial)``: each batch's credit per edge, from batches of about ``batch_roots`` roots."""
+    spark = edges.sparkSession
+    roots = materialize(roots.select("root").distinct())
+    n = max(1, -(-roots.count() // batch_roots))
+    schema = "src bigint, dst bigint, partial double"
+    path = state_path and f"{state_path}/credit-{n}"
+    done = committed_batches(spark, path, schema) if path else set()
+    parts = []
+    for batch in range(n):
+        if batch in done:
+            continue
+        own = roots.where(F.pmod(F.xxhash64("root"), F.lit(n)) == batch)
+        levels = [credit.groupBy(F.least("parent", "child").alias("src"), F.greatest("parent", "child").alias("dst"))
+                  .agg(F.sum("credit").alias("partial")) for credit in FrontierBFS(edges, own).credits()]
+        if not levels:
+            continue
+        partial = reduce(DataFrame.unionByName, levels).groupBy("src", "dst").agg(F.sum("partial").alias("partial"))
+        if path:
+            write_batch(partial, path, batch)
+        else:
+            parts.append(materialize(partial))
+    if path:
+        return read_batches(spark, path, schema).drop("batch")
+    return reduce(DataFrame.unionByName, parts) if parts else _empty(spark, schema)
 
 
 def _empty(spark, schema: str) -> DataFrame:
@@ -221,7 +259,7 @@ def shortest_path_dag(edges: DataFrame, roots: DataFrame | None = None, strategy
         return _empty(spark, DAG_SCHEMA)
     if strategy == "frontier":
         rs = roots if roots is not None else endpoint_vertices(edges).withColumnRenamed("id", "root")
-        return FrontierBFS(edges, rs).dag().drop("level")
+        return _union((dag for _, dag in FrontierBFS(edges, rs).dags()), _empty(spark, DAG_SCHEMA))
 
     def emit(csr, block):
         trav = bfs_kernel.traverse_block(csr, block, _workspace(csr, block))
@@ -246,15 +284,8 @@ def edge_credits(edges: DataFrame, roots: DataFrame | None = None, strategy: str
         return _empty(spark, schema)
     if strategy == "frontier":
         rs = roots if roots is not None else endpoint_vertices(edges).withColumnRenamed("id", "root")
-        bfs = FrontierBFS(edges, rs)
-        parts = bfs.credits()
-        depth = len(parts)
-        out = None
-        for i, part in enumerate(parts):
-            if with_level:
-                part = part.withColumn("level", F.lit(depth - i).cast("int"))
-            out = part if out is None else out.unionByName(part)
-        return out
+        found = _union(FrontierBFS(edges, rs).credits(), _empty(spark, f"{CREDITS_SCHEMA}, level int"))
+        return found if with_level else found.drop("level")
 
     def emit(csr, block):
         trav = bfs_kernel.traverse_block(csr, block, _workspace(csr, block))
@@ -271,12 +302,15 @@ def edge_credits(edges: DataFrame, roots: DataFrame | None = None, strategy: str
     return _kernel_rows(edges, roots, schema, emit)
 
 
-def edge_betweenness(edges: DataFrame, strategy: str = "auto", roots: DataFrame | None = None) -> DataFrame:
+def edge_betweenness(edges: DataFrame, strategy: str = "auto", roots: DataFrame | None = None,
+                     state_path: str | None = None) -> DataFrame:
     """Equal-split edge betweenness: half the credit summed over all roots, both ways.
 
     ``edges(src, dst)`` with ``src < dst``.  Every score is at least 1; over a
     component the scores sum to the total hop distance of its vertex pairs.  With
     ``roots`` only theirs are summed, and edges that carry none are left out.
+    Above the broadcast limit, the sums of finished root batches are kept below
+    ``state_path``, which must belong to these edges and roots alone.
     """
     strategy, m = _choose(edges, strategy)
     spark = edges.sparkSession
@@ -284,15 +318,9 @@ def edge_betweenness(edges: DataFrame, strategy: str = "auto", roots: DataFrame
         return _empty(spark, SCORES_SCHEMA)
     if strategy == "frontier":
         rs = roots if roots is not None else endpoint_vertices(edges).withColumnRenamed("id", "root")
-        parts = FrontierBFS(edges, rs).credits()
-        if not parts:
-            return _empty(spark, SCORES_SCHEMA)
-        per_level = None
-        for part in parts:
-            agg = part.groupBy(F.least("parent", "child").alias("src"), F.greatest("parent", "child").alias("dst")) \
-                .agg(F.sum("credit").alias("c"))
-            per_level = agg if per_level is None else per_level.unionByName(agg)
-        return per_level.groupBy("src", "dst").agg((F.sum("c") / 2).alias("betweenness"))
+        batch_roots = conf_int(spark, ROOT_BATCH_KEY, DEFAULT_ROOT_BATCH)
+        partials = _batched_scores(edges, rs, state_path, batch_roots)
+        return partials.groupBy("src", "dst").agg((F.sum("partial") / 2).alias("betweenness"))
 
     bc, n = _broadcast_csr(edges)
     frame = _root_frame(edges, roots, n)

@@ -76,7 +76,7 @@ class Analysis:
             state_path = f"{state_path}/{fingerprint(graph.edges)}"
             ranked = read_if_present(spark, f"{state_path}/ranks", RANKS_SCHEMA)
         if ranked is None or ranked.count() != graph.edges.count():  # fewer: the write was cut short
-            ranked = ranking.rank_edges(materialize(traversal.edge_betweenness(graph.edges)))
+            ranked = ranking.rank_edges(materialize(traversal.edge_betweenness(graph.edges, state_path=state_path)))
             if state_path:
                 ranked.write.mode("overwrite").parquet(f"{state_path}/ranks")
                 ranked = spark.read.parquet(f"{state_path}/ranks")

@@ -3,7 +3,7 @@
 import pytest
 
 from bridgewise.operators import communities, graph, ranking, traversal
-from bridgewise.operators.modularity import cut_statistics
+from bridgewise.operators.modularity import BLOCK, cut_statistics
 from graphs import CURVES, GRAPHS, SCORES
 
 
@@ -32,8 +32,8 @@ def test_curves_and_cut(spark, name):
     g = graph.build_graph(edges_df(spark, name))
     ranked = ranking.rank_edges(traversal.edge_betweenness(g.edges))
     m = len(GRAPHS[name])
-    for chunk in (None, 1):
-        rows = sorted(cut_statistics(ranked, g.vertices, list(range(m + 1)), chunk=chunk).collect())
+    for block in (BLOCK, 3):
+        rows = sorted(cut_statistics(ranked, g.vertices, list(range(m + 1)), block=block).collect())
         assert [int(r.q_num) for r in rows] == CURVES[name][0]
         assert [r.n_components for r in rows] == CURVES[name][1]
     result = communities.CutSearch(ranked, g.vertices).search()

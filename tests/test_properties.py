@@ -58,7 +58,7 @@ def test_betweenness_and_curve(spark, seed):
     ranked = ranking.rank_edges(traversal.edge_betweenness(g.edges))
     order = [(r.src, r.dst) for r in ranked.orderBy("rank").collect()]
     m = len(edges)
-    rows = {r.k: r for r in cut_statistics(ranked, g.vertices, list(range(m + 1)), chunk=2).collect()}
+    rows = {r.k: r for r in cut_statistics(ranked, g.vertices, list(range(m + 1)), block=2).collect()}
     for k in range(m + 1):
         q, comps = brute_q(edges, order, k)
         assert int(rows[k].q_num) == q

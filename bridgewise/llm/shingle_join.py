@@ -9,9 +9,11 @@ sizes matter, so most of the product is never formed:
   Only those columns are multiplied, and a passage that many documents share is no such
   column.  A document too much of which occurs nowhere else is left out at once.
 * Documents with equal sets are one row.
-* Near copies of one text would fill a block with pairs.  A first pass multiplies blocks
-  of documents that agree on a minimum hash, one row at a time, and sets aside what it has
-  linked.  A second pass multiplies the rare columns, only between groups still apart.
+* Near copies of one text would fill the product with pairs.  A first pass multiplies
+  blocks of documents that agree on a minimum hash, and joins what it has linked.  A
+  second pass looks at documents of different groups that still share a rare column,
+  directly or over others.  These families are cut into blocks, and each two blocks of a
+  family are multiplied row by row, only between groups still apart.
 
 N-grams are compared by 64-bit hashes.
 """
@@ -30,9 +32,13 @@ from bridgewise.llm.chunks import ANSWERED, SENT, Dealt, chunked, unpacked, with
 from bridgewise.llm.grouping import smallest_linked
 from bridgewise.llm.storage import staged
 from bridgewise.llm.words import Words, mixed, span_hashes
+from bridgewise.operators.ranking import row_numbers
 
 BUCKET_CHUNKS = 16
-BLOCK = 4096
+#: N-grams in one side of a block, and the size from which fewer than 1024 documents fit.
+LOG_CELLS = 21
+CELLS = 1 << LOG_CELLS
+LONG = 11
 SEEDS = 2
 SETS = "doc_id long, n_shingles long, signature binary, shingles array<long>, n_keys int"
 
@@ -112,54 +118,57 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return staged(rows.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
 
 
-def block_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets of a block reachable in steps of at least ``percent`` similarity.
+def block_links(sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join the ``parts`` of a block that hold sets of at least ``percent`` similarity.
 
-    Each row of the block's product counts one set's overlap with all sets not reached yet.
+    Each row of the block's product counts one set's overlap with all sets of other parts.
+    A part that has been joined is not compared again.
     """
     sizes = np.array([len(s) for s in sets])
     columns, flat = np.unique(np.concatenate(sets), return_inverse=True)
     bounds = np.concatenate(([0], np.cumsum(sizes)))
-    left, links = np.arange(len(sets)), []
     held = np.zeros(len(columns), bool)
-    while len(left):
-        reached, left = [left[0]], left[1:]
-        while reached and len(left):
-            at = reached.pop()
-            fits = (100 * sizes[left] >= percent * sizes[at]) & (100 * sizes[at] >= percent * sizes[left])
-            near = left[fits]
-            if not len(near):
-                continue
-            own = flat[bounds[at]:bounds[at + 1]]
-            held[own] = True
-            inside = np.concatenate(([0], np.cumsum(held[flat])))
-            overlap = inside[bounds[near + 1]] - inside[bounds[near]]
-            held[own] = False
-            close = 100 * overlap >= percent * (sizes[near] + sizes[at] - overlap)
-            found = near[close]
-            left = np.setdiff1d(left, found, assume_unique=True)
-            links += [(at, x) for x in found.tolist()]
-            reached += found.tolist()
+    names, parts = np.unique(parts, return_inverse=True)
+    links = []
+    # Two sets of different parts are never both in the largest one.
+    for at in np.flatnonzero(parts != np.bincount(parts).argmax()).tolist():
+        near = np.flatnonzero((parts != parts[at]) & (100 * sizes >= percent * sizes[at]) & (100 * sizes[at] >= percent * sizes))
+        if not len(near):
+            continue
+        own = flat[bounds[at]:bounds[at + 1]]
+        held[own] = True
+        inside = np.concatenate(([0], np.cumsum(held[flat])))
+        overlap = inside[bounds[near + 1]] - inside[bounds[near]]
+        held[own] = False
+        close = near[100 * overlap >= percent * (sizes[near] + sizes[at] - overlap)]
+        joined, first = np.unique(parts[close], return_index=True)
+        links += [(at, x) for x in close[first].tolist()]
+        parts[np.isin(parts, joined)] = parts[at]
     return links
 
 
 def _linked_blocks(percent: int):
-    """Links inside every block, from rows sorted by block; a long block is cut."""
+    """Links inside every block, from rows sorted by block.
+
+    A block of more than two full sides is cut.  Only the first pass has such blocks, and
+    the second finds what it misses.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, ids, sets, size = None, [], [], 0
+        block, ids, parts, sets, size = None, [], [], [], 0
 
         def links() -> pa.RecordBatch:
-            found = block_links(sets, percent) if len(ids) > 1 else []
+            found = block_links(sets, np.array(parts), percent) if len(ids) > 1 else []
             return pa.record_batch([pa.array([ids[i] for i, _ in found], pa.int64()), pa.array([ids[j] for _, j in found], pa.int64())], ["a", "b"])
 
         for batch in batches:
-            for key, row, own in zip(batch["block"].to_pylist(), batch["row"].to_pylist(), batch["shingles"]):
-                if key != block or len(ids) == BLOCK or size > BLOCK << 10:
+            for key, row, part, own in zip(batch["block"].to_pylist(), batch["row"].to_pylist(), batch["part"].to_pylist(), batch["shingles"]):
+                if key != block or size + len(own.values) > 2 * CELLS:
                     if ids:
                         yield links()
-                    block, ids, sets, size = key, [], [], 0
+                    block, ids, parts, sets, size = key, [], [], [], 0
                 ids.append(row)
+                parts.append(part)
                 sets.append(own.values.to_numpy())
                 size += len(sets[-1])
         if ids:
@@ -174,6 +183,29 @@ def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(found, "row", "left").withColumn("part", F.coalesce("group", "row")).drop("group")
 
 
+def _family_blocks(parted: DataFrame, percent: int) -> DataFrame:
+    """``(block, row, part, shingles)``: every two blocks of a family that may hold similar documents of different parts.
+
+    A family's documents are laid out by part and size and cut into cells of at most
+    ``CELLS`` n-grams.  Two cells of one large part are not compared.
+    """
+    rare = parted.select("row", "part", F.explode(F.slice("shingles", F.lit(1), F.col("n_keys"))).alias("column"))
+    met = staged(rare.groupBy("column").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b"), "mixed-columns")
+    touched = rare.join(met, "column").select(F.explode(F.array("a", "b")).alias("a"), F.col("part").alias("b"))
+    family = staged(smallest_linked(touched).select(F.col("id").alias("part"), F.col("group").alias("family")), "families")
+    order = [F.col(c) for c in ("family", "part", "n_shingles", "row")]
+    scale = F.greatest(F.lit(LONG), F.ceil(F.log2("n_shingles")))
+    placed = staged(row_numbers(parted.select("row", "part", "n_shingles").join(family, "part"), order, "place")
+                    .withColumn("cell", 64 * F.floor(F.col("place") / F.pow(F.lit(2), LOG_CELLS - scale)) + scale), "placed")
+    cells = placed.groupBy("family", "cell").agg(
+        F.min("part").alias("first"), F.max("part").alias("last"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    a, b = (cells.select("family", *(F.col(c).alias(f"{c}_{side}") for c in ("cell", "first", "last", "least", "most"))) for side in "ab")
+    pairs = (a.join(b, "family").where("cell_a <= cell_b AND (first_a < last_a OR first_b < last_b OR first_a < first_b)")
+             .where(100 * F.col("most_a") >= percent * F.col("least_b")).where(100 * F.col("most_b") >= percent * F.col("least_a"))
+             .select("family", F.xxhash64("family", "cell_a", "cell_b").alias("block"), F.explode(F.array_distinct(F.array("cell_a", "cell_b"))).alias("cell")))
+    return placed.join(pairs, ["family", "cell"]).join(parted.select("row", "shingles"), "row").select("block", "row", "part", "shingles")
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every document.
 
@@ -189,32 +221,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     alike = staged(sets.where("signature IS NOT NULL").groupBy("signature").agg(F.min("row").alias("row")), "equal-sets")
     nodes = staged(sets.select("row", "n_shingles", "shingles", "n_keys").join(alike.select("row"), "row", "left_semi"), "nodes")
 
+    linked = lambda blocks: blocks.repartition(parts, "block").sortWithinPartitions("block").select(
+        "block", "row", "part", "shingles").mapInArrow(_linked_blocks(percent), "a long, b long")
     least = [F.array_min(F.transform("shingles", lambda h, seed=seed: F.xxhash64(h, F.lit(seed)))) for seed in range(SEEDS)]
-    blocks = nodes.select(F.explode(F.array(*least)).alias("block"), "row", "shingles")
-    blocks = blocks.repartition(parts, "block").sortWithinPartitions("block", F.size("shingles"), "row")
-    links = staged(blocks.mapInArrow(_linked_blocks(percent), "a long, b long"), "block-links")
-
-    # What the blocks have not joined: documents of different groups that share a rare n-gram.
-    parted = staged(_groups(nodes.select("row", "n_shingles", "shingles", "n_keys"), links), "parted")
-    rare = parted.select("row", "part", "n_shingles", F.posexplode(F.slice("shingles", F.lit(1), F.col("n_keys"))).alias("place", "column"))
-    rare = staged(rare, "rare-columns")
-    mixed_columns = rare.groupBy("column").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("column")
-    rare = staged(rare.join(mixed_columns, "column", "left_semi"), "mixed-columns")
-    a, b = (rare.select("column", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "part", "n_shingles", "place"))) for side in "ab")
-    left_over = F.least(F.col("n_shingles_a") - F.col("place_a"), F.col("n_shingles_b") - F.col("place_b")) + F.least("place_a", "place_b")
-    needed = F.ceil(percent * (F.col("n_shingles_a") + F.col("n_shingles_b")) / (100 + percent))
-    # Shared n-grams outside both rare parts are common ones of one document or the other.
-    common = F.ceil(percent * F.greatest("n_shingles_a", "n_shingles_b") / 100) - 1
-    pairs = (a.join(b, "column").where("part_a < part_b").where(left_over >= needed)
-             .groupBy("row_a", "row_b").agg(F.count(F.lit(1)).alias("met"), F.max(needed).alias("needed"), F.max(common).alias("common"))
-             .where(F.col("met") + F.col("common") >= F.col("needed")).select("row_a", "row_b"))
-    own = lambda side: nodes.select(F.col("row").alias(f"row_{side}"), F.col("shingles").alias(f"shingles_{side}"))
-    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    late = (staged(pairs, "pairs").join(own("a"), "row_a").join(own("b"), "row_b")
-            .where(100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both))
-            .select(F.col("row_a").alias("a"), F.col("row_b").alias("b")))
-    grouped = _groups(alike, links.unionByName(late)).select("signature", "part")
-    rows = sets.select("row", "doc_id", "n_shingles", "signature").join(grouped, "signature", "left")
-    rows = staged(rows.select("doc_id", "n_shingles", F.coalesce("part", "row").alias("part")), "grouped")
+    links = staged(linked(nodes.select(F.explode(F.array(*least)).alias("block"), "row", F.col("row").alias("part"), "shingles")), "block-links")
+    parted = staged(_groups(nodes, links), "parted")
+    links = links.unionByName(staged(linked(_family_blocks(parted, percent)), "family-links"))
+
+    grouped = _groups(alike, links).select("signature", "part")
+    rows = staged(sets.select("doc_id", "n_shingles", "signature").where("signature IS NOT NULL").join(grouped, "signature"), "grouped")
     first = rows.groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(first, "part").select("doc_id", "n_shingles", "component_id")
+    alone = sets.where("signature IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return alone.unionByName(rows.join(first, "part").select("doc_id", "n_shingles", "component_id"))

@@ -3,6 +3,7 @@
 A copy with at most ``k`` edits leaves one of ``k + 1`` pieces of the item
 unchanged.  All pieces are searched for at once with an Aho-Corasick automaton;
 each place they point to is verified with Myers' bit-parallel edit distance.
+Items too short for edits must be copied letter for letter, as whole words.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from functools import lru_cache
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from bridgewise.llm.storage import keyed, prepared, texts_by_row
+from bridgewise.llm.storage import prepared
 
 #: Characters of benchmark text whose automaton goes to the tasks at once.
 BLOCK_CHARS = 1_000_000
+#: Items below this length allow no edits.
+EDITED_CHARS = 40
 FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("edits", pa.int32()), ("end", pa.int64())])
 
 
@@ -58,7 +60,7 @@ class Items:
 
     def __init__(self, items: tuple[tuple[int, str], ...], error_rate: float):
         self.items = items
-        self.edits = [int(len(text) * error_rate) for _, text in items]
+        self.edits = [int(len(text) * error_rate) if len(text) >= EDITED_CHARS else 0 for _, text in items]
         self.pieces = ahocorasick.Automaton()
         for i, (_, text) in enumerate(items):
             n = self.edits[i] + 1
@@ -80,6 +82,8 @@ class Items:
             item_id, item = self.items[i]
             best = None
             k, order = self.edits[i], sorted(near)
+            if len(item) < EDITED_CHARS:
+                order = [at for at in order if not text[at - 1:at].isalnum() and not text[at + len(item):at + len(item) + 1].isalnum()][:1]
             while order:
                 # Starts that follow each other closely are one stretch of text.
                 n = next((j for j in range(1, len(order)) if order[j] > order[j - 1] + 2 * k), len(order))
@@ -112,14 +116,16 @@ def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[tuple[tuple[int, s
         yield tuple(held)
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 40) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 12) -> DataFrame:
     """``(doc_id, item_id, edits, end)``: each item that a document holds, with its closest copy.
 
     Texts are compared in lower case with white space collapsed; ``end`` is where
     the copy ends in the document's text of that form.  A copy may differ from
-    the item by ``error_rate`` edits a character.  Items shorter than ``min_chars``
-    are too common to tell a leak and match nothing, as do null texts.  The
-    benchmark is applied in blocks of a million characters, each to all documents.
+    the item by ``error_rate`` edits a character.  Items of less than 40 characters
+    match exact copies only, between word bounds.  Those shorter than ``min_chars``, such as
+    "yes", can't tell a leak and match nothing, as do null texts.  Documents with null or
+    repeated ids are matched like any other.  The benchmark is applied in blocks of a
+    million characters, each to all documents.
     """
     spark = prepared(docs.sparkSession)
     schema = "doc_id long, item_id long, edits int, end long"
@@ -138,8 +144,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     return out
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, **limits: float) -> DataFrame:
-    """``docs`` less the documents that hold a benchmark item; all columns stay."""
-    rows = keyed(docs)
-    leaked = benchmark_matches(texts_by_row(rows), benchmark, **limits).select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(leaked, "_row", "left_anti").select(*docs.columns)
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 12) -> DataFrame:
+    """``docs`` less the documents that hold a benchmark item, found as by ``benchmark_matches``; all columns stay."""
+    spark = prepared(docs.sparkSession)
+    for block in _blocks(benchmark, min_chars):
+        sent = spark.sparkContext.broadcast(block)
+
+        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            items = loaded(sent.value, error_rate)
+            for batch in batches:
+                yield batch.filter(pa.array([next(items.found(plain(text.as_py())), None) is None for text in batch["text"]], pa.bool_()))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs

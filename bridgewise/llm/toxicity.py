@@ -16,7 +16,7 @@ import math
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -33,6 +33,8 @@ STEMS = (3, 4, 5, 6, 7)
 BLOCK = 64
 #: Texts whose words are hashed at once.
 SLICE = 512
+#: Scores from which a text counts as toxic.
+THRESHOLD = 0.7
 #: The least share of toxic documents among those with a term, were both labels as frequent.
 PURITY = 0.98
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -261,29 +263,50 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, m
     return NearestExamples(idf, examples, (silent + 0.5) / (silent + quiet * clean_weight + 1), clean_weight, whole=whole)
 
 
-def score_toxicity(docs: DataFrame, model: NearestExamples, threshold: float = 0.7) -> DataFrame:
+def _scorer(docs: DataFrame, model: NearestExamples) -> Callable[[pa.RecordBatch], tuple[tuple, tuple]]:
+    """A function for tasks over ``docs``: the score and the evidence of each text of a batch."""
+    name = uuid.uuid4().hex
+    sent = prepared(docs.sparkSession).sparkContext.broadcast((model.idf, model.examples, model.base, model.clean_weight, model.neighbours, model.whole))
+
+    def scored(batch: pa.RecordBatch) -> tuple[tuple, tuple]:
+        if name not in _loaded:  # kept by the worker for its next tasks
+            _loaded.clear()
+            _loaded[name] = NearestExamples(*sent.value)
+        own, found = _loaded[name], []
+        for at in range(0, len(batch), SLICE):
+            texts = batch["text"].slice(at, SLICE).to_pylist()
+            words = Words(texts, lower=True)
+            found += [own.score(t, words.hashes[a:b]) for t, a, b in zip(texts, words.bounds, words.bounds[1:])]
+        return tuple(zip(*found)) or ((), ())
+
+    return scored
+
+
+def score_toxicity(docs: DataFrame, model: NearestExamples, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, score, predicted, evidence)`` for every document.
 
     ``evidence`` lists the ids of up to three nearest examples.  A text that has no
     known term and resembles no example, an empty or a null one gets the rate of
-    toxic examples among texts without a known term.
+    toxic examples among texts without a known term.  Documents with null or repeated ids
+    are scored like any other.
     """
-    name = uuid.uuid4().hex
-    sent = prepared(docs.sparkSession).sparkContext.broadcast((model.idf, model.examples, model.base, model.clean_weight, model.neighbours, model.whole))
+    scored = _scorer(docs, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _loaded:  # kept by the worker for its next tasks
-            _loaded.clear()
-            _loaded[name] = NearestExamples(*sent.value)
-        own = _loaded[name]
         for batch in batches:
-            found = []
-            for at in range(0, len(batch), SLICE):
-                texts = batch["text"].slice(at, SLICE).to_pylist()
-                words = Words(texts, lower=True)
-                found += [own.score(t, words.hashes[a:b]) for t, a, b in zip(texts, words.bounds, words.bounds[1:])]
-            scores, evidence = zip(*found) if found else ((), ())
+            scores, evidence = scored(batch)
             yield pa.record_batch([batch["doc_id"], pa.array(scores, pa.float64()), pa.array([int(s >= threshold) for s in scores], pa.int32()),
                                    pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "predicted", "evidence"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int, evidence array<long>")
+
+
+def without_toxic(docs: DataFrame, model: NearestExamples, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` less the documents whose score reaches ``threshold``; all columns stay."""
+    scored = _scorer(docs, model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([s < threshold for s in scored(batch)[0]], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

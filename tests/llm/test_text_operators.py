@@ -197,11 +197,12 @@ def test_edit_distance_and_benchmark_matches(spark, docs, none):
         pattern, text = "".join(rng.choices("abc", k=rng.randint(1, 9))), "".join(rng.choices("abc", k=rng.randint(0, 15)))
         assert closest(pattern, text) == table(pattern, text)
     item = "Which of these seven rivers crosses the old border twice before it meets the sea?"
-    items = spark.createDataFrame([(7, item), (8, "Yes"), (9, None)], "item_id long, text string")
-    leaks = spark.createDataFrame([(100, f"So: {item.upper()}\n", "", ""), (101, "x " + item.replace("seven", "sevn").replace("old", "odd"), "", "")], SCHEMA)
+    items = spark.createDataFrame([(7, item), (8, "Yes"), (9, None), (10, "Who is Ada Byron?")], "item_id long, text string")
+    leaks = spark.createDataFrame([(100, f"So: {item.upper()}\n", "", ""), (101, "x " + item.replace("seven", "sevn").replace("old", "odd"), "", ""),
+                                   (102, "Yes. who is  ADA Byron?", "", ""), (103, "who is ada myron? who is ada byron", "", "")], SCHEMA)
     rows = benchmark_matches(docs.union(leaks), items).collect()
-    assert sorted((r.doc_id, r.item_id, r.edits) for r in rows) == [(100, 7, 0), (101, 7, 2)]
-    assert without_benchmark(docs.union(leaks), items).count() == docs.count()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in rows) == [(100, 7, 0), (101, 7, 2), (102, 10, 0)]
+    assert without_benchmark(docs.union(leaks), items).count() == docs.count() + 1
     assert benchmark_matches(none, items).count() == benchmark_matches(docs, items.limit(0)).count() == 0
 
 

@@ -5,8 +5,8 @@ keeps, with the same columns.  ``run`` writes every stage's result to the shared
 checkpoint folder before the next one starts, so that a failed run repeats only
 the stage it was in.  The last stage returns the packed token pieces.
 
-Stages tell documents apart by a key of their own for each row, so a null or
-repeated ``doc_id`` neither loses nor multiplies documents.
+Stages that compare documents tell them apart by a key of their own for each row, so a
+null or repeated ``doc_id`` neither loses nor multiplies documents.
 """
 
 from __future__ import annotations
@@ -20,15 +20,13 @@ from bridgewise.llm.queries import tokenizer_file, toxicity_examples
 from bridgewise.llm.simhash import near_duplicate_groups
 from bridgewise.llm.storage import keyed, staged, texts_by_row
 from bridgewise.llm.substrings import remove_repeated_passages
-from bridgewise.llm.toxicity import score_toxicity
+from bridgewise.llm.toxicity import without_toxic
 from bridgewise.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that labelled examples don't show to be toxic."""
-    rows = keyed(docs)
-    toxic = score_toxicity(texts_by_row(rows), toxicity_examples(spark, sf_dir)).where("predicted = 1")
-    return rows.join(toxic.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    return without_toxic(docs, toxicity_examples(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

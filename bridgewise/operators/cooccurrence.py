@@ -16,8 +16,11 @@ capped or sampled, and the result equals the naive join.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,9 @@ from bridgewise.session import materialize
 # set (a crawler) is ranked in parallel pieces before a bounded final ranking.
 SUFFIX_SALT = 16
 
+#: Items whose viewers are counted by bit masks: at most 65,536 masks reach the driver.
+COMMON_ITEMS = 16
+
 
 def user_item_sets(interactions: DataFrame) -> DataFrame:
     """Each viewer's distinct items in ascending order and their number.
@@ -136,31 +142,62 @@ def cooccurrence_edges(interactions: DataFrame, min_shared: int = 7, keys: Seque
     )
 
 
+def common_overlaps(holders: dict[int, int], n_items: int) -> list[int]:
+    """Pairs of viewers by how many of ``n_items`` items both hold, from the viewers that hold each exact set.
+
+    ``holders`` is keyed by bit mask.  With ``f(S)`` viewers that hold at least the set
+    ``S``, the sum of ``f(S) * (f(S) - 1) / 2`` over all sets of ``j`` items counts each pair
+    once for every ``j`` items it shares.  These sums give the number of pairs for each
+    overlap, and no pair is looked at.
+    """
+    held = np.zeros(1 << n_items, np.int64)
+    for mask, n in holders.items():
+        held[mask] += n
+    for bit in range(n_items):
+        split = held.reshape(-1, 2, 1 << bit)
+        split[:, 0] += split[:, 1]
+    sizes = np.bitwise_count(np.arange(1 << n_items))
+    sums = [sum(f * (f - 1) // 2 for f in held[sizes == j].tolist()) for j in range(n_items + 1)]
+    return [sum((-1) ** (j - n) * math.comb(j, n) * sums[j] for j in range(n, n_items + 1)) for n in range(n_items + 1)]
+
+
+def _all_overlaps(pairs: DataFrame, n_common: int = COMMON_ITEMS) -> DataFrame:
+    """``(n_shared, n_pairs)`` for every overlap from 1.
+
+    A viewer's share of the ``n_common`` most common items is one bit mask.  Only pairs that
+    share a rarer item are joined, and they bring their masks along, so that ANDing these
+    counts the rest of the overlap.  All pairs' overlaps among the common items come from
+    the number of viewers with each mask, of which there are at most ``2 ** n_common``.
+    """
+    spark = pairs.sparkSession
+    frequent = pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("f")).orderBy(F.desc("f"), "item_id").limit(n_common).collect()
+    places = spark.createDataFrame([(r["item_id"], 1 << i) for i, r in enumerate(frequent)], "item_id bigint, bit int")
+    marked = materialize(pairs.join(F.broadcast(places), "item_id", "left"))
+    masks = marked.where("bit IS NOT NULL").groupBy("user_id").agg(F.bit_or("bit").alias("mask"))
+    holders = {r["mask"]: r["n"] for r in masks.groupBy("mask").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rare = materialize(marked.where("bit IS NULL").join(masks, "user_id", "left").select(
+        "item_id", "user_id", F.coalesce("mask", F.lit(0)).alias("mask")))
+    a, b = (rare.select("item_id", F.col("user_id").alias(u), F.col("mask").alias(f"{u}_mask")) for u in "uv")
+    met = a.join(b, "item_id").where("u < v").groupBy("u", "v").agg(
+        F.count(F.lit(1)).alias("rare"), F.first(F.bit_count(F.col("u_mask").bitwiseAND(F.col("v_mask")))).alias("common"))
+    found = Counter({n: k for n, k in enumerate(common_overlaps(holders, len(frequent)))})
+    for r in met.groupBy("rare", "common").agg(F.count(F.lit(1)).alias("n")).collect():
+        found[r["common"]] -= r["n"]
+        found[r["common"] + r["rare"]] += r["n"]
+    return spark.createDataFrame([(n, k) for n, k in found.items() if n and k], "n_shared bigint, n_pairs bigint")
+
+
 def overlap_histogram(interactions: DataFrame, from_shared: int = 1) -> DataFrame:
     """Number of viewer pairs by exact overlap size, for overlaps ``>= from_shared``.
 
-    Pairs sharing two or more items come from prefix filtering at 2.  Pairs
-    sharing exactly one item are never enumerated: every pair sharing ``n``
-    items is counted ``n`` times by the per-item pair counts, so
-    ``pairs(1) = sum_i f_i(f_i - 1)/2 - sum_{n >= 2} n * pairs(n)``.
-    Returns ``(n_shared, n_pairs, pairs_at_least)``.
+    From 2 on, pairs come from prefix filtering; below, the most common items are
+    counted without any pairs.  Returns ``(n_shared, n_pairs, pairs_at_least)``.
     """
     pairs = _distinct_pairs(interactions, [])
-    lower = max(2, from_shared)
-    multi = (
-        cooccurrence_edges(pairs, lower)
-        .groupBy("n_shared").agg(F.count(F.lit(1)).alias("n_pairs"))
-    )
-    hist = multi
     if from_shared <= 1:
-        per_item = pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("f"))
-        contributions = per_item.select(F.expr("f * (f - 1) div 2").alias("c")).unionByName(
-            multi.select((-F.col("n_shared") * F.col("n_pairs")).cast("bigint").alias("c"))
-        )
-        ones = contributions.agg(F.sum("c").alias("n_pairs")).select(
-            F.lit(1).cast("bigint").alias("n_shared"), F.col("n_pairs").cast("bigint")
-        ).where(F.col("n_pairs") > 0)
-        hist = multi.unionByName(ones)
+        hist = _all_overlaps(pairs)
+    else:
+        hist = cooccurrence_edges(pairs, from_shared).groupBy("n_shared").agg(F.count(F.lit(1)).alias("n_pairs"))
     at_least = Window.orderBy(F.col("n_shared").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return hist.select(
         F.col("n_shared").cast("bigint"), F.col("n_pairs").cast("bigint"),
@@ -168,7 +205,7 @@ def overlap_histogram(interactions: DataFrame, from_shared: int = 1) -> DataFram
     )
 
 
-def threshold_choice(interactions: DataFrame, probes: Sequence[int] = (7, 4, 3, 2, 1)) -> DataFrame:
+def threshold_choice(interactions: DataFrame, probes: Sequence[int] = (7, 4, 1)) -> DataFrame:
     """Smallest threshold ``t >= 1`` whose edge count is at most the number of viewers.
 
     Overlap counts are exact for every size at or above a probe, so probing from

@@ -1,10 +1,11 @@
 """What only large graphs take, forced on small ones: hubs, root batches, resumed runs."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from bridgewise.operators import components, modularity, traversal
+from bridgewise.operators import components, cooccurrence, modularity, traversal
 from bridgewise.operators.ranking import remove_top_edges
 from bridgewise.session import scratch_path
 from graphs import GRAPHS, brute_betweenness
@@ -91,3 +92,15 @@ def test_merges_keep_ranks_and_edge_counts():
     assert merges.add(2, 3, 7) == (1, 9 - 1 - 1)
     assert merges.add(1, 4, 6) == (0, 16 - 9)
     assert [merges.joined_at(*e) for e in ((1, 2), (4, 3), (1, 4))] == [9, 8, 7]
+
+
+def test_overlap_counts_need_no_pairs_of_common_items(spark):
+    rng = random.Random(4)
+    held = {u: set(rng.choices(range(30), weights=[40 // (i + 1) + 1 for i in range(30)], k=rng.randint(1, 14))) for u in range(70)}
+    want = Counter(len(held[u] & held[v]) for u in held for v in held if u < v)
+    del want[0]
+    pairs = spark.createDataFrame([(u, i) for u, own in held.items() for i in own], "user_id bigint, item_id bigint")
+    for common in (0, 3, 16):
+        assert {r.n_shared: r.n_pairs for r in cooccurrence._all_overlaps(pairs, common).collect()} == want
+    rows = sorted(cooccurrence.overlap_histogram(pairs).collect())
+    assert rows[0].pairs_at_least == sum(want.values()) and cooccurrence.overlap_histogram(pairs.limit(0)).count() == 0

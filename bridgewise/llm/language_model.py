@@ -50,8 +50,8 @@ class Tokens:
         keys = words.hashes & ~np.uint64(ENDINGS - 1) | LAST[last]
         self.keys = np.insert(keys, words.bounds[1:], END)
         self.bounds = words.bounds + np.arange(len(words.bounds))
-        self.ids = documents["doc_id"].to_numpy()
-        self.held_out = np.array([zlib.crc32(str(i).encode()) % holdout == 0 for i in self.ids], bool)
+        self.ids = documents["doc_id"].combine_chunks()
+        self.held_out = np.array([i is not None and zlib.crc32(str(i).encode()) % holdout == 0 for i in self.ids.to_pylist()], bool)
         self.learned = np.repeat(~self.held_out, np.diff(self.bounds))
 
     def contexts(self, classes: np.ndarray) -> np.ndarray:
@@ -155,6 +155,7 @@ def score_texts(docs: DataFrame, holdout: int = 10) -> DataFrame:
     Documents whose id's crc32 is divisible by ``holdout`` are held out: nothing is
     learned from them.  ``base_score`` is the text's log10 probability by smoothed
     word counts, ``score`` by the model.  A null or empty text is its end alone.
+    Documents without an id are never held out; repeated ids count as separate documents.
     """
     chunks = chunked(docs)
     n = buckets(docs)
@@ -204,7 +205,7 @@ def score_texts(docs: DataFrame, holdout: int = 10) -> DataFrame:
                 scores[rare] += own[rare] - rest[classes[rare] - FREQUENT]
                 by_text = lambda x: np.add.reduceat(x, tokens.bounds[:-1])
                 yield pa.record_batch(
-                    [pa.array(tokens.ids), pa.array(tokens.held_out), pa.array(np.diff(tokens.bounds)), pa.array(by_text((known > 0).astype(np.int64))),
+                    [tokens.ids, pa.array(tokens.held_out), pa.array(np.diff(tokens.bounds)), pa.array(by_text((known > 0).astype(np.int64))),
                      pa.array(np.full(len(tokens.ids), vocabulary.tokens)), pa.array(by_text(own - whole)), pa.array(by_text(scores))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

@@ -28,6 +28,8 @@ BLOCK = 4096
 SHARE = 0.95
 MARK = b"PFORIDS1"
 READ_DOCUMENTS = 500
+#: Stands for a null id in a file; no document may have it as its own.
+UNNAMED = -1 << 63
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -56,20 +58,25 @@ def decode_block(data: bytes, at: int = 0) -> np.ndarray:
 
 
 class TokenFile:
-    """Random access to the documents of one file."""
+    """Random access to the documents of one open file: its index is read at once, its blocks when asked for."""
 
-    def __init__(self, data: bytes):
-        if data[-8:] != MARK:
+    def __init__(self, file: pa.NativeFile):
+        self.file, size = file, file.size()
+        tail = file.read_at(24, max(0, size - 24))
+        if tail[-8:] != MARK:
             raise ValueError("not a complete token file")
-        self.data = data
-        docs, blocks = np.frombuffer(data, "<i8", 2, len(data) - 24)
-        index = np.frombuffer(data, "<i8", 2 * docs + blocks, len(data) - 24 - 8 * (2 * docs + blocks))
+        docs, blocks = np.frombuffer(tail, "<i8", 2).tolist()
+        start = size - 24 - 8 * (2 * docs + blocks)
+        index = np.frombuffer(file.read_at(size - 24 - start, start), "<i8")
         self.doc_ids, self.ends, self.blocks = np.split(index, [docs, 2 * docs])
+        self.blocks = np.append(self.blocks, start)
 
     def ids(self, start: int, end: int) -> np.ndarray:
         """The ids from ``start`` to before ``end``, reading only the blocks that hold them."""
-        first = start // BLOCK
-        parts = [decode_block(self.data, int(at)) for at in self.blocks[first:-(-end // BLOCK)]]
+        first, last = start // BLOCK, -(-end // BLOCK)
+        at = int(self.blocks[first])
+        data = self.file.read_at(int(self.blocks[last]) - at, at)
+        parts = [decode_block(data, int(block) - at) for block in self.blocks[first:last]]
         return np.concatenate(parts)[start - first * BLOCK:end - first * BLOCK] if parts else np.zeros(0, "<u4")
 
 
@@ -77,6 +84,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     """Write every document's ids to files under ``folder``, in ascending ``doc_id`` order.
 
     Each document's ids end with ``end_id``; a null or empty text has only that.
+    Documents without an id come first, and those with equal ids are ordered by text.
     Returns the staged list of files, ``(file, first_doc, n_tokens)``.  A task
     that is repeated writes a new file, and the list names the one that counts.
     """
@@ -99,7 +107,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                     ids = encode(text.as_py()) + end
                     total += len(ids) // 4
-                    doc_ids.append(doc_id)
+                    doc_ids.append(UNNAMED if doc_id is None else doc_id)
                     ends.append(total)
                     held += ids
                     full = len(held) // (4 * BLOCK) * 4 * BLOCK
@@ -116,7 +124,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             store.delete_file(path)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
     return staged(ordered.mapInArrow(write, "file string, first_doc long, n_tokens long"), "token-files")
 
 
@@ -135,14 +143,15 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
             for row in batch.to_pylist():
                 store, path = open_folder(f"{folder}/{row['file']}")
                 with store.open_input_file(path) as file:
-                    found = TokenFile(file.read())
-                starts = np.concatenate(([0], found.ends[:-1]))
-                for at in range(0, len(starts), READ_DOCUMENTS):
-                    lo, hi = starts[at:at + READ_DOCUMENTS], found.ends[at:at + READ_DOCUMENTS]
-                    ids = found.ids(int(lo[0]), int(hi[-1]))
-                    cut = [ids[a:b].tobytes() for a, b in zip(lo - lo[0], hi - lo[0])]
-                    yield pa.record_batch([pa.array(found.doc_ids[at:at + READ_DOCUMENTS]), pa.array(lo + row["start"]), pa.array(cut, pa.binary())],
-                                          ["doc_id", "start", "token_ids"])
+                    found = TokenFile(file)
+                    starts = np.concatenate(([0], found.ends[:-1]))
+                    for at in range(0, len(starts), READ_DOCUMENTS):
+                        lo, hi = starts[at:at + READ_DOCUMENTS], found.ends[at:at + READ_DOCUMENTS]
+                        ids = found.ids(int(lo[0]), int(hi[-1]))
+                        cut = [ids[a:b].tobytes() for a, b in zip(lo - lo[0], hi - lo[0])]
+                        own = found.doc_ids[at:at + READ_DOCUMENTS]
+                        yield pa.record_batch([pa.array(own, mask=own == UNNAMED), pa.array(lo + row["start"]), pa.array(cut, pa.binary())],
+                                              ["doc_id", "start", "token_ids"])
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return placed.repartition(parts, "file").mapInArrow(read, "doc_id long, start long, token_ids binary")

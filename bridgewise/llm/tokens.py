@@ -68,14 +68,14 @@ class Kept(dict):
 class TokenEncoder:
     """Encodes texts to packed little-endian unsigned 32-bit ids.
 
-    Strings that look like special tokens are encoded as ordinary text.
+    As in the library, the name of a special token inside a text becomes that token's id.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_str(definition)
-        self.whole.encode_special_tokens = True
         parts = json.loads(definition)
+        self.special = [token["content"] for token in parts["added_tokens"]]
         split = parts["pre_tokenizer"]
         steps = split.get("pretokenizers", [split])
         patterns = [x["pattern"]["Regex"] for x in steps if x["type"] == "Split"]
@@ -105,7 +105,7 @@ class TokenEncoder:
         """The ids of the whole text; none for a null or empty one."""
         if not text:
             return b""
-        if FOREIGN.search(text):
+        if FOREIGN.search(text) or any(token in text for token in self.special):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if self.drops_blanks:
             return b"".join(map(self.first.__getitem__, text.replace("\n", " ").split(" ")))

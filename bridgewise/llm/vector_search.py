@@ -9,6 +9,7 @@ each task carries it from shard to shard.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,52 +19,68 @@ from pyspark.sql import functions as F
 
 from bridgewise.llm.storage import prepared, staged
 
-LEAF = 256
+LEAF = 64
 SHARD = 20_000
 QUERIES = 4096
 FOUND = "query_id long, vec_id long, score long"
 
 
 def quantized(vectors: DataFrame, *others: str, scale: int = 256) -> DataFrame:
-    """``(vec_id, *others, vector)`` with components ``floor(scale * x)``; vectors that are null or hold null or non-finite parts are left out."""
+    """``(vec_id, *others, vector)`` with components ``floor(scale * x)``; rows without an id, and vectors that are null or hold null or non-finite parts, are left out."""
     parts = F.transform("embedding", lambda x: x.cast("double"))
     sound = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    return (vectors.where(F.col("embedding").isNotNull()).where(sound)
+    return (vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL").where(sound)
             .select("vec_id", *others, F.transform(parts, lambda x: F.floor(x * scale)).alias("vector")))
 
 
 class BallTree:
-    """Vectors halved along their widest direction until few are left."""
+    """Vectors halved along their widest direction until few are left.
+
+    Every node has a ball around its vectors.  ``parts[i]`` is a node's two children, or
+    the vectors of a leaf.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        leaves, todo = [], [np.arange(len(ids))]
-        while todo:
-            own = todo.pop()
+        self.parts: list[tuple[int, int] | np.ndarray] = []
+        centres, radii = [], []
+
+        def add(own: np.ndarray) -> int:
             part = vectors[own]
-            spread = part.max(axis=0) - part.min(axis=0)
-            if len(own) <= LEAF or not spread.any():
-                leaves += [own[at:at + LEAF] for at in range(0, len(own), LEAF)]
+            centre = part.mean(axis=0)
+            centres.append(centre)
+            radii.append(np.sqrt(((part - centre) ** 2).sum(axis=1).max()))
+            self.parts.append(own)
+            return len(self.parts) - 1
+
+        todo = [add(np.arange(len(ids)))]
+        while todo:
+            node = todo.pop()
+            own = self.parts[node]
+            if len(own) <= LEAF or not radii[node]:
                 continue
-            order = own[np.argsort(part[:, int(np.argmax(part.var(axis=0)))], kind="stable")]
-            todo += [order[:len(order) // 2], order[len(order) // 2:]]
-        self.leaves = leaves
-        self.centres = np.array([vectors[own].mean(axis=0) for own in leaves])
-        self.radii = np.array([np.sqrt(((vectors[own] - c) ** 2).sum(axis=1).max()) for own, c in zip(leaves, self.centres)])
+            order = own[np.argsort(vectors[own][:, int(np.argmax(vectors[own].var(axis=0)))], kind="stable")]
+            self.parts[node] = add(order[:len(order) // 2]), add(order[len(order) // 2:])
+            todo += self.parts[node]
+        self.centres, self.radii = np.array(centres), np.array(radii)
 
     def search(self, query_id: int, query: np.ndarray, k: int, floor: float) -> list[tuple[int, int]]:
         """Up to ``k`` pairs ``(-score, vec_id)`` scoring at least ``floor``, best first."""
         bounds = self.centres @ query + np.sqrt(query @ query) * self.radii
-        bounds += np.abs(bounds) * 1e-9 + 1e-6
+        bounds = (bounds + np.abs(bounds) * 1e-9 + 1e-6).tolist()
         best: list[tuple[int, int]] = []
-        for leaf in np.argsort(-bounds):
-            if bounds[leaf] < floor:
-                break
-            own = self.leaves[leaf]
+        heap = [(-bounds[0], 0)]
+        while heap and -heap[0][0] >= floor:
+            own = self.parts[heapq.heappop(heap)[1]]
+            if isinstance(own, tuple):
+                for child in own:
+                    if bounds[child] >= floor:
+                        heapq.heappush(heap, (-bounds[child], child))
+                continue
             scores = self.vectors[own] @ query
             near = np.flatnonzero((scores >= floor) & (self.ids[own] != query_id))
             if len(near):
-                best = sorted(best + list(zip((-scores[near]).tolist(), self.ids[own[near]].tolist())))[:k]
+                best = heapq.nsmallest(k, best + list(zip((-scores[near]).tolist(), self.ids[own[near]].tolist())))
                 if len(best) == k:
                     floor = max(floor, -best[-1][0])
         return best

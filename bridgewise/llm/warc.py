@@ -31,9 +31,14 @@ RECORDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_typ
                      ("payload_bytes", pa.int64()), ("refers_to", pa.int64()), ("payload", pa.binary())])
 
 
-def _address(url: str | None, page_id: int) -> str:
+def _name(page_id: int | None) -> str:
+    """A page's record id: made from its own, or unique if it has none."""
+    return f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"{PAGE}{page_id}"
+
+
+def _address(url: str | None, name: str) -> str:
     """The page's address without characters that would break a header; its record id if it has none."""
-    return quote(url, safe="!#$%&'()*+,/:;=?@[]~") if url else f"{PAGE}{page_id}"
+    return quote(url, safe="!#$%&'()*+,/:;=?@[]~") if url else name
 
 
 def record(kind: str, fields: dict[str, str], block: bytes) -> bytes:
@@ -46,14 +51,15 @@ def page_record(row: dict, written: str) -> bytes:
     """A response, or a revisit with the HTTP header alone, which keeps the payload's length."""
     payload = (row["html"] or "").encode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    name = _name(row["page_id"])
     fields = {
-        "WARC-Record-ID": f"<{PAGE}{row['page_id']}>", "WARC-Date": written, "WARC-Target-URI": _address(row["url"], row["page_id"]),
+        "WARC-Record-ID": f"<{name}>", "WARC-Date": written, "WARC-Target-URI": _address(row["url"], name),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(row["digest"])).decode(),
         "Content-Type": "application/http; msgtype=response"}
     if row["refers_to"] is None:
         return record("response", fields, http + payload)
     original = {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": f"<{PAGE}{row['refers_to']}>",
-                "WARC-Refers-To-Target-URI": _address(row["refers_url"], row["refers_to"])}
+                "WARC-Refers-To-Target-URI": _address(row["refers_url"], _name(row["refers_to"]))}
     return record("revisit", fields | original, http)
 
 
@@ -76,7 +82,7 @@ def read_records(file: BinaryIO) -> Iterator[dict]:
         digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
         if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
             raise ValueError(f"payload of {fields['WARC-Record-ID']} doesn't match its digest")
-        number = lambda name: int(fields[name].strip("<>").removeprefix(PAGE)) if name in fields else None
+        number = lambda name: int(fields[name].strip("<>").removeprefix(PAGE)) if PAGE in fields.get(name, "") else None
         yield {"page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
                "payload_digest": digest, "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]),
                "refers_to": number("WARC-Refers-To"), "payload": None if revisit else payload}
@@ -86,7 +92,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     """Write a record for each row of ``pages (page_id, url, html)`` to archives under ``folder``.
 
     Returns the staged list of archives, ``(file, n_records)``.  A null html is an
-    empty payload.  Payloads under ``min_bytes`` are always stored in full.  Other
+    empty payload.  A page without an id is stored in full, and pages that share an id
+    never refer to each other.  Payloads under ``min_bytes`` are always stored in full.  Other
     columns are not read.  A repeated task writes a new file; the list names the
     one that counts.
     """

@@ -22,7 +22,7 @@ from bridgewise.llm.substrings import remove_repeated_passages
 from bridgewise.llm.token_files import decode_block, encode_block, read_token_files, write_token_files
 from bridgewise.llm.tokens import TokenEncoder, read_tokenizer
 from bridgewise.llm.toxicity import fit_examples, score_toxicity
-from bridgewise.llm.vector_search import quantized, top_products
+from bridgewise.llm.vector_search import BallTree, quantized, top_products
 from bridgewise.llm.warc import read_archives, write_archives
 from bridgewise.llm.whole_texts import NEAR, WholeTexts
 from bridgewise.session import scratch_path
@@ -62,7 +62,6 @@ def none(spark):
 
 def test_packing_keeps_every_id_and_fills_sequences(docs, none, texts):
     whole = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
-    whole.encode_special_tokens = True
     rows = pack_documents(docs, tokenizer("word_bpe_49k.json"), window=256).collect()
     found, places = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
@@ -83,7 +82,7 @@ def test_looked_up_ids_equal_the_librarys():
     letters = [*"ab  \n\t'sAÉßİ1²9.,!\x1c\x85\xa0t中Σς<|>", "'ll", "́"]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         own = TokenEncoder(read_tokenizer(tokenizer(name)))
-        for text in ("".join(rng.choices(letters, k=rng.randint(0, 14))) for _ in range(3000)):
+        for text in ["".join(rng.choices(letters, k=rng.randint(0, 14))) for _ in range(3000)] + ["a <|endoftext|>b", "<|endoftext|"]:
             assert np.frombuffer(own.encode(text), "<u4").tolist() == own.whole.encode(text, add_special_tokens=False).ids
 
 
@@ -91,7 +90,6 @@ def test_token_files_round_trip(spark, docs, none, texts):
     for ids in ([0], [2**32 - 1, 0, 5], [9] * 77, range(4096)):
         assert decode_block(encode_block(np.array(ids, np.uint32))).tolist() == list(ids)
     whole = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     folder, start = scratch_path(spark, "ids"), 0
     rows = read_token_files(write_token_files(docs, tokenizer("byte_bpe_50k.json"), folder), folder).collect()
     for r, (i, t) in zip(sorted(rows), sorted(texts.items()), strict=True):
@@ -285,3 +283,33 @@ def test_nearest_vectors_equal_brute_force(spark):
         want += [(q, k, i, -s) for k, (s, i) in enumerate(best, 1)]
     assert sorted(map(tuple, top_products(whole, whole.where("vec_id % 50 = 0"), 5).collect())) == want
     assert top_products(whole.limit(0), whole.limit(0)).count() == 0
+
+
+def test_rows_without_ids_have_defined_results(spark):
+    pages = spark.createDataFrame([(None, None, "<p>a</p>"), (None, "http://a", "<p>a</p>"), (5, None, "<p>a</p>"), (4, None, "<p>a</p>"), (4, None, "b")], "page_id long, url string, html string")
+    folder = scratch_path(spark, "warc")
+    rows = [tuple(r) for r in read_archives(write_archives(pages, folder), folder).select("page_id", "record_type", "refers_to").collect()]
+    assert Counter(rows) == {(None, "response", None): 2, (5, "response", None): 1, (4, "revisit", 5): 1, (4, "response", None): 1}
+    docs = spark.createDataFrame([(None, "b c"), (None, None), (3, "z"), (3, "b c"), (1, "b c")], "doc_id long, text string")
+    folder = scratch_path(spark, "ids")
+    rows = sorted(read_token_files(write_token_files(docs, tokenizer("byte_bpe_50k.json"), folder), folder).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == [None, None, 1, 3, 3] and rows[3].token_ids == rows[2].token_ids
+    assert sorted((r.doc_id or 0, r.held_out, r.n_tokens) for r in score_texts(docs).collect() if r.doc_id is None) == [(0, False, 1), (0, False, 3)]
+    vectors = quantized(spark.createDataFrame([(None, [1.0]), (0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>"))
+    assert [tuple(r) for r in top_products(vectors, vectors.where("vec_id = 0")).collect()] == [(0, 1, 1, 131072)]
+
+
+def test_vector_search_skips_subtrees():
+    rng = np.random.default_rng(5)
+    vectors = np.floor(np.repeat(rng.normal(0, 300, (20, 16)), 200, axis=0) + rng.normal(0, 9, (4000, 16)))
+    tree = BallTree(np.arange(4000), vectors)
+    visited = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, own):
+            visited.append(own)
+            return np.asarray(self)[own]
+
+    tree.vectors = vectors.view(Watched)
+    assert tree.search(0, vectors[0], 5, -math.inf) == sorted((-s, i) for i, s in enumerate((vectors @ vectors[0]).tolist()) if i)[:5]
+    assert len(visited) < sum(isinstance(own, np.ndarray) for own in tree.parts) / 4

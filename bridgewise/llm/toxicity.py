@@ -307,6 +307,8 @@ def without_toxic(docs: DataFrame, model: NearestExamples, threshold: float = TH
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([s < threshold for s in scored(batch)[0]], pa.bool_()))
+            for at in range(0, len(batch), SLICE):
+                part = batch.slice(at, SLICE)
+                yield part.filter(pa.array([s < threshold for s in scored(part)[0]], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -32,7 +32,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgewise.operators.components import component_labels
@@ -167,10 +167,11 @@ def _degree_squares(edges: DataFrame) -> DataFrame:
             .groupBy("rank").agg(F.sum(2 * (F.col("offset") + F.col("place")) - 1).alias("degrees")))
 
 
-def cut_curve(ranked: DataFrame, m: int, n_vertices: int, block: int = BLOCK) -> DataFrame:
-    """``(k, n_components, n_edges_within, q_num, modularity)`` for every cut ``k = 0..m``.
+def returned_sums(ranked: DataFrame, m: int, block: int = BLOCK) -> DataFrame:
+    """What the edges ranked below each cut ``k = 0..m`` add up to: ``(k, merges, squares, links, degrees)``.
 
-    ``ranked`` has ``(src, dst, rank)`` with ranks ``1..m``.
+    ``ranked`` has ``(src, dst, rank)`` with ranks ``1..m``.  Edges of separate components
+    add to the sums independently of each other.
     """
     spark = ranked.sparkSession
     ship_package(spark)
@@ -192,10 +193,22 @@ def cut_curve(ranked: DataFrame, m: int, n_vertices: int, block: int = BLOCK) ->
         "block", *(F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in sums))
     whole = steps.join(start, "block").select("k", *((F.col(c) + F.col(f"{c}_above")).cast(DEC).alias(c) for c in sums))
     bare = spark.range(1).select(F.lit(m).cast("bigint").alias("k"), *(F.lit(0).cast(DEC).alias(c) for c in sums))
-    q_num = F.lit(4 * m).cast(DEC) * F.col("links") - F.lit(4).cast(DEC) * F.col("squares") + F.col("degrees")
-    return whole.unionByName(bare).select(
+    return whole.unionByName(bare)
+
+
+def q_num(m: Column) -> Column:
+    """The score's exact numerator from the sums of a graph of ``m`` edges."""
+    return (4 * m.cast(DEC) * F.col("links") - F.lit(4).cast(DEC) * F.col("squares") + F.col("degrees")).cast(DEC)
+
+
+def cut_curve(ranked: DataFrame, m: int, n_vertices: int, block: int = BLOCK) -> DataFrame:
+    """``(k, n_components, n_edges_within, q_num, modularity)`` for every cut ``k = 0..m``.
+
+    ``ranked`` has ``(src, dst, rank)`` with ranks ``1..m``.
+    """
+    return returned_sums(ranked, m, block).select(
         "k", (F.lit(n_vertices) - F.col("merges")).cast("bigint").alias("n_components"), F.col("links").cast("bigint").alias("n_edges_within"),
-        q_num.cast(DEC).alias("q_num")).withColumn("modularity", F.col("q_num").cast("double") / F.lit(8.0 * m * m))
+        q_num(F.lit(m)).alias("q_num")).withColumn("modularity", F.col("q_num").cast("double") / F.lit(8.0 * m * m))
 
 
 def cut_statistics(ranked: DataFrame, vertices: DataFrame, cuts, m: int | None = None,

@@ -1,8 +1,7 @@
 """One co-rating graph per UTC calendar month of rating time, and its communities.
 
 All monthly graphs are built together (the month is a key of the co-rating
-join).  Scoring and the cut search then run month by month over the months
-that have edges - a bounded, calendar-sized loop - each month distributed.
+join), and scored and searched together as parts of one graph.
 """
 
 from __future__ import annotations
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 
 from bridgewise.functions.time import utc_month
 from bridgewise.operators import cooccurrence
-from bridgewise.operators.graph import Graph, endpoint_vertices
-from bridgewise.plans.corating import MIN_SHARED, Analysis
+from bridgewise.operators.many_graphs import ManyGraphs
+from bridgewise.plans.corating import MIN_SHARED
 from bridgewise.session import materialize
 from bridgewise.sources.tables import read_table
 
@@ -28,31 +27,19 @@ def monthly_cooccurrence_edges(spark: SparkSession, base_dir: str, min_shared: i
     return cooccurrence.cooccurrence_edges(monthly_interactions(spark, base_dir), min_shared, keys=["month"])
 
 
-def _monthly_analyses(spark: SparkSession, base_dir: str):
-    edges = materialize(monthly_cooccurrence_edges(spark, base_dir))
-    months = [r["month"] for r in edges.select("month").distinct().orderBy("month").collect()]
-    for month in months:
-        month_edges = materialize(edges.where(F.col("month") == F.lit(month)).select("src", "dst"))
-        yield month, Analysis.of(Graph(endpoint_vertices(month_edges), month_edges))
+def _monthly_graphs(spark: SparkSession, base_dir: str) -> ManyGraphs:
+    return ManyGraphs.of(materialize(monthly_cooccurrence_edges(spark, base_dir).select(F.col("month").alias("graph"), "src", "dst")))
 
 
 def monthly_top_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = spark.createDataFrame([], "month date, src bigint, dst bigint, betweenness double, n_edges bigint")
-    for month, analysis in _monthly_analyses(spark, base_dir):
-        top = analysis.ranked.where(F.col("rank") == 1).select(
-            F.lit(month).cast("date").alias("month"), "src", "dst", "betweenness",
-            F.lit(analysis.m).cast("bigint").alias("n_edges"))
-        out = out.unionByName(top)
-    return out
+    graphs = _monthly_graphs(spark, base_dir)
+    return graphs.ranked.where("rank = 1").join(graphs.sizes, "graph").select(
+        F.col("graph").alias("month"), "src", "dst", "betweenness", F.col("m").alias("n_edges"))
 
 
 def monthly_communities(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = spark.createDataFrame([], "month date, id bigint, community bigint, cut bigint")
-    for month, analysis in _monthly_analyses(spark, base_dir):
-        cut = analysis.search().cut
-        out = out.unionByName(analysis.labels().select(
-            F.lit(month).cast("date").alias("month"), "id", "community", F.lit(cut).cast("bigint").alias("cut")))
-    return out
+    graphs = _monthly_graphs(spark, base_dir)
+    return graphs.communities(materialize(graphs.cuts())).withColumnRenamed("graph", "month")
 
 
 def community_drift(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,16 +71,17 @@ class Workspace:
     ``roots x vertices``.
     """
 
-    def __init__(self, slots: int, n: int):
+    def __init__(self, slots: int, n: int, weight: np.ndarray | None = None):
         self.slots, self.n = slots, n
+        self.weight = np.ones(n) if weight is None else weight
         self.level = np.full(slots * n, -1, dtype=np.int32)
         self.npar = np.zeros(slots * n, dtype=np.int64)
-        self.w = np.ones(slots * n, dtype=np.float64)
+        self.w = np.tile(self.weight, slots)
 
     def reset(self, keys: np.ndarray) -> None:
         self.level[keys] = -1
         self.npar[keys] = 0
-        self.w[keys] = 1.0
+        self.w[keys] = self.weight[keys % self.n]
 
 
 @dataclass
@@ -154,17 +155,20 @@ def block_size_for(csr: CSR, state_cells: int = 4_000_000, edge_entries: int = 8
     return int(max(1, min(cap, state_cells // max(csr.n, 1), edge_entries // max(2 * csr.m, 1))))
 
 
-def edge_scores(csr: CSR, roots: np.ndarray) -> np.ndarray:
-    """Sum over ``roots`` of credit carried by each undirected edge (not halved)."""
+def edge_scores(csr: CSR, roots: np.ndarray, weight: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Sum over ``roots`` of credit carried by each undirected edge (not halved).
+
+    A vertex counts as ``weight`` vertices where credit starts, and as ``times`` roots.
+    """
     acc = np.zeros(csr.m, dtype=np.float64)
     bs = block_size_for(csr)
-    ws = Workspace(min(bs, max(roots.size, 1)), csr.n)
+    ws = Workspace(min(bs, max(roots.size, 1)), csr.n, weight)
     for i in range(0, roots.size, bs):
         trav = traverse_block(csr, roots[i:i + bs], ws)
         eids, credits = [], []
         for lev, credit in trav.weights_and_credits():
             eids.append(csr.eid[lev.pos])
-            credits.append(credit)
+            credits.append(credit * times[trav.roots[lev.row]])
         if eids:
             acc += np.bincount(np.concatenate(eids), weights=np.concatenate(credits), minlength=csr.m)
         trav.release()

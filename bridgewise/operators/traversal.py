@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgewise.functions import bfs_kernel
+from bridgewise.functions.blocks import split_at_cut_vertices
 from bridgewise.operators.graph import directed_edges, endpoint_vertices
 from bridgewise.operators.ranking import row_numbers
 from bridgewise.session import conf_int, default_parallelism, materialize, ship_package
@@ -322,22 +323,41 @@ def edge_betweenness(edges: DataFrame, strategy: str = "auto", roots: DataFrame
         partials = _batched_scores(edges, rs, state_path, batch_roots)
         return partials.groupBy("src", "dst").agg((F.sum("partial") / 2).alias("betweenness"))
 
-    bc, n = _broadcast_csr(edges)
-    frame = _root_frame(edges, roots, n)
+    return _broadcast_scores(edges, roots)
+
+
+def _broadcast_scores(edges: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Scores of a size-checked graph, block by block between its cut vertices.
+
+    An edge that is a block of its own, as in every tree, needs no traversal: it
+    carries each pair of vertices on its two sides once.
+    """
+    spark = edges.sparkSession
+    ship_package(spark)
+    table = edges.select("src", "dst").toArrow()
+    src, dst = (table.column(c).to_numpy(zero_copy_only=False) for c in ("src", "dst"))
+    ids, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    chosen = np.ones(len(ids), bool) if roots is None else np.isin(ids, roots.select("root").toArrow().column(0).to_numpy(zero_copy_only=False))
+    split = split_at_cut_vertices(len(ids), ends[:len(src)], ends[len(src):], chosen)
+    alone = np.bincount(split.block)[split.block] == 1
+    a, b = split.a[alone], split.b[alone]
+    carried = split.roots[a] * split.weight[b] + split.roots[b] * split.weight[a]
+    bridges = spark.createDataFrame(pa.table({"src": src[alone], "dst": dst[alone], "partial": carried})).where("partial > 0")
+    csr = bfs_kernel.build_csr(split.a[~alone], split.b[~alone])
+    sent = spark.sparkContext.broadcast((csr, split.weight[csr.ids], split.roots[csr.ids], src[~alone], dst[~alone]))
+    parts = max(1, min(default_parallelism(spark) * 4, (csr.n + 63) // 64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csr = bc.value
-        acc = np.zeros(csr.m, dtype=np.float64)
+        csr, weight, times, src, dst = sent.value
+        acc = np.zeros(csr.m)
         for batch in batches:
-            acc += bfs_kernel.edge_scores(csr, _root_indices(csr, batch))
-        nz = np.nonzero(acc)[0]
-        if nz.size:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(csr.ids[csr.eu[nz]]), pa.array(csr.ids[csr.ev[nz]]), pa.array(acc[nz])],
-                names=["src", "dst", "partial"])
+            own = batch.column(0).to_numpy()
+            acc += bfs_kernel.edge_scores(csr, own[times[own] > 0], weight, times)
+        found = np.flatnonzero(acc)
+        yield pa.record_batch([pa.array(src[found]), pa.array(dst[found]), pa.array(acc[found])], ["src", "dst", "partial"])
 
-    partials = frame.mapInArrow(run, "src bigint, dst bigint, partial double")
-    return partials.groupBy("src", "dst").agg((F.sum("partial") / 2).alias("betweenness"))
+    partials = spark.range(csr.n).repartition(parts, "id").mapInArrow(run, "src bigint, dst bigint, partial double")
+    return partials.unionByName(bridges).groupBy("src", "dst").agg((F.sum("partial") / 2).alias("betweenness"))
 
 
 def root_distance_stats(edges: DataFrame, strategy: str = "auto") -> DataFrame:

@@ -3,8 +3,11 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
+from bridgewise.functions import bfs_kernel
+from bridgewise.functions.blocks import split_at_cut_vertices
 from bridgewise.operators import graph, ranking, traversal
 from bridgewise.operators.modularity import cut_statistics
 from graphs import brute_betweenness
@@ -64,3 +67,21 @@ def test_betweenness_and_curve(spark, seed):
         assert int(rows[k].q_num) == q
         assert rows[k].n_components == comps
     assert int(rows[0].q_num) > 0 and int(rows[m].q_num) == 0
+
+
+def test_blocks_between_cut_vertices_keep_all_scores():
+    """Sparse random graphs: trees, cycles that touch in one vertex, and separate parts."""
+    rng = random.Random(3)
+    for _ in range(300):
+        n = rng.randint(2, 16)
+        edges = [(a, b) for a in range(n) for b in range(a + 1, n) if rng.random() < rng.choice((.1, .2, .4))]
+        if not edges:
+            continue
+        ids, ends = np.unique(np.array(edges).T, return_inverse=True)
+        u, v = ends.reshape(2, -1)
+        split = split_at_cut_vertices(len(ids), u, v, np.ones(len(ids), bool))
+        csr = bfs_kernel.build_csr(split.a, split.b)
+        scores = bfs_kernel.edge_scores(csr, np.arange(csr.n), split.weight, split.roots) / 2
+        assert dict(zip(edges, scores.tolist())) == pytest.approx({e: float(s) for e, s in brute_betweenness(edges).items()})
+        alone = np.bincount(split.block)[split.block] == 1
+        assert (scores[alone] == (split.weight[split.a] * split.weight[split.b])[alone]).all()

@@ -27,6 +27,8 @@ PLAIN_END = 0x250
 FOREIGN = re.compile(f"[^\x00-{chr(PLAIN_END - 1)}]|\u0130")
 #: A space between white space (or at the end after some) belongs to a longer run.
 RUN = re.compile(r"\s \s|\s $|^ $")
+#: One of these begins every such run in a text without two spaces in a row; looking for them first is faster.
+RUN_STARTS = [c + " " for c in map(chr, range(PLAIN_END)) if c.isspace()]
 #: The split pattern of byte-level tokenizers whose file leaves it to the library.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Entries of each look-up; about 150 bytes each.
@@ -105,11 +107,11 @@ class TokenEncoder:
         """The ids of the whole text; none for a null or empty one."""
         if not text:
             return b""
-        if FOREIGN.search(text) or any(token in text for token in self.special):
+        if not text.isascii() and FOREIGN.search(text) or any(token in text for token in self.special):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if self.drops_blanks:
             return b"".join(map(self.first.__getitem__, text.replace("\n", " ").split(" ")))
-        if "  " in text or RUN.search(text):
+        if text == " " or any(start in text for start in RUN_STARTS) and ("  " in text or RUN.search(text)):
             return self._pieces(text)
         first, *rest = text.split(" ")
         return self.first[first] + b"".join(map(self.later.__getitem__, rest))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bridgewise.llm.storage import prepared, staged
 
-LEAF = 64
+LEAF = 256
 SHARD = 20_000
 QUERIES = 4096
 FOUND = "query_id long, vec_id long, score long"

@@ -301,8 +301,8 @@ def test_rows_without_ids_have_defined_results(spark):
 
 def test_vector_search_skips_subtrees():
     rng = np.random.default_rng(5)
-    vectors = np.floor(np.repeat(rng.normal(0, 300, (20, 16)), 200, axis=0) + rng.normal(0, 9, (4000, 16)))
-    tree = BallTree(np.arange(4000), vectors)
+    vectors = np.floor(np.repeat(rng.normal(0, 300, (20, 16)), 900, axis=0) + rng.normal(0, 9, (18000, 16)))
+    tree = BallTree(np.arange(18000), vectors)
     visited = []
 
     class Watched(np.ndarray):

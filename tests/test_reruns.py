@@ -7,7 +7,7 @@ import pytest
 
 from bridgewise.operators import traversal
 from bridgewise.plans import corating, events, exports
-from bridgewise.sources.batches import read_batches
+from bridgewise.sources.batches import read_batches, write_batches
 from tables import ALL_EDGES, write_tables
 
 
@@ -84,3 +84,8 @@ def test_unreadable_table_is_not_taken_for_an_empty_one(spark, tmp_path):
     assert read_batches(spark, str(tmp_path / "missing"), "x bigint").count() == 0
     with pytest.raises(Exception, match="nosuchscheme"):
         read_batches(spark, "nosuchscheme://bucket/table", "x bigint")
+
+
+def test_each_small_batch_is_one_file(spark, tmp_path):
+    write_batches(spark.range(80, numPartitions=8).selectExpr("id", "id % 3 as part"), str(tmp_path / "t"), "part")
+    assert sorted(len(list(d.glob("*.parquet"))) for d in (tmp_path / "t").glob("batch=*")) == [1, 1, 1]

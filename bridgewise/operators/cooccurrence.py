@@ -10,9 +10,9 @@ of them as its *prefix*.  Two viewers sharing at least ``t`` items must share at
 least ``k`` items of their prefixes, so candidate pairs come only from a join on
 prefix items.  The ``t - k`` most common items are never in a prefix, so the hot
 video emits no candidates at all.  With ``k`` = 2, the many pairs that have a single
-rare item in common are never looked at again.  Candidates are then verified by
-counting the exact overlap, expanding the viewer with fewer items.  Nothing is
-dropped, capped or sampled, and the result equals the naive join.
+rare item in common are never looked at again.  The rest of a candidate's overlap
+lies among the ``t - k`` most common items of one of the two viewers, which are looked
+up one by one.  Nothing is dropped, capped or sampled, and the result equals the naive join.
 """
 
 from __future__ import annotations
@@ -63,25 +63,29 @@ def _distinct_pairs(interactions: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).distinct()
 
 
-def prefix_rows(pairs: DataFrame, min_shared: int, keys: Sequence[str] = (), matches: int = 1) -> DataFrame:
-    """Each viewer's prefix items for threshold ``min_shared`` and ``matches`` shared prefix items (see module doc).
+def placed_items(pairs: DataFrame, beyond: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Each viewer's items with their number of viewers, ``freq``, and the place where the viewer's prefix ends.
 
-    The prefix ends below a viewer's ``t - k``-th most common item.  Spark keeps only the
-    top rows of each viewer before it deals them out, so a viewer with a huge item set (a
-    crawler) is ranked in parallel pieces.
+    The prefix ends below the viewer's ``beyond``-th most common item, ``(end_freq, end_item)``.
+    That item and the more common ones are the viewer's *tail*; the latter have no end
+    beside them.  Rows are dealt to viewers once, for prefixes and tails alike.
     """
     keys = list(keys)
     # stored, so that both sides of the join come straight from a shuffle: only then does
     # adaptive execution split the rows of a hot item
     freq = materialize(pairs.groupBy(*keys, "item_id").agg(F.count(F.lit(1)).alias("freq")))
-    placed = pairs.join(freq, [*keys, "item_id"]).select(*keys, "user_id", "item_id", F.struct("freq", "item_id").alias("_place"))
-    beyond = min_shared - matches
+    placed = pairs.join(freq, [*keys, "item_id"]).select(*keys, "user_id", "item_id", "freq")
     if beyond <= 0:
-        return placed.drop("_place")
-    most_common = Window.partitionBy(*keys, "user_id").orderBy(F.col("_place").desc())
-    ends = placed.select(*keys, "user_id", F.col("_place").alias("_end"), F.row_number().over(most_common).alias("_r")) \
-        .where(F.col("_r") == beyond).drop("_r")
-    return placed.join(ends, [*keys, "user_id"]).where(F.col("_place") < F.col("_end")).select(*keys, "user_id", "item_id")
+        last = F.lit(2**63 - 1)
+        return placed.withColumns({"end_freq": last, "end_item": last})
+    most_common = Window.partitionBy(*keys, "user_id").orderBy(F.desc("freq"), F.desc("item_id")) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.withColumns({
+        "end_freq": F.nth_value("freq", beyond).over(most_common),
+        "end_item": F.nth_value("item_id", beyond).over(most_common)})
+
+
+IN_PREFIX = "struct(freq, item_id) < struct(end_freq, end_item)"
 
 
 def candidate_pairs(pairs: DataFrame, min_shared: int, keys: Sequence[str] = (), of: DataFrame | None = None) -> DataFrame:
@@ -91,16 +95,48 @@ def candidate_pairs(pairs: DataFrame, min_shared: int, keys: Sequence[str] = (),
     """
     keys = list(keys)
     matches = min(PREFIX_MATCHES, min_shared)
-    pre = prefix_rows(pairs, min_shared, keys, matches)
-    mine, apart = pre, F.col("u") < F.col("v")
-    if of is not None:
-        pre = materialize(pre)
-        mine, apart = pre.join(of, "user_id", "left_semi"), F.col("u") != F.col("v")
-    a = mine.select(*keys, "item_id", F.col("user_id").alias("u"))
-    b = pre.select(*keys, "item_id", F.col("user_id").alias("v"))
-    met = a.join(b, [*keys, "item_id"]).where(apart).groupBy(*keys, "u", "v").agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") >= matches).select(*keys, "u", "v")
-    return met if of is None else met.select(*keys, F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    placed = placed_items(pairs, min_shared - matches, keys)
+    ordered = F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")
+    if of is None:
+        return _prefix_matches(placed, matches, keys).select(*keys, *ordered)
+    pre = materialize(placed.where(IN_PREFIX).select(*keys, "user_id", "item_id"))
+    a = pre.join(of, "user_id", "left_semi").withColumnRenamed("user_id", "u")
+    met = a.join(pre.withColumnRenamed("user_id", "v"), [*keys, "item_id"]).where("u != v") \
+        .groupBy(*keys, "u", "v").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= matches)
+    return met.select(*keys, *ordered).distinct()
+
+
+def _prefix_matches(placed: DataFrame, matches: int, keys: list[str]) -> DataFrame:
+    """Viewer pairs with at least ``matches`` prefix items in common, and their number ``n_prefix``.
+
+    ``u`` is the viewer whose prefix ends at the rarer item.  Viewers with many items have
+    their end among the most common ones and come second, so that pairs can be dealt
+    out by ``u`` alone.  Few pairs meet twice in one task, so they are counted after that.
+    """
+    pre = placed.where(IN_PREFIX)
+    a, b = (pre.select(*keys, "item_id", F.col("user_id").alias(u), F.struct("end_freq", "end_item", "user_id").alias(f"{u}_end"))
+            for u in "uv")
+    return a.join(b, [*keys, "item_id"]).where("u_end < v_end").select(*keys, "u", "v").repartition(*keys, "u") \
+        .groupBy(*keys, "u", "v").agg(F.count(F.lit(1)).alias("n_prefix")).where(F.col("n_prefix") >= matches)
+
+
+def _overlaps(pairs: DataFrame, min_shared: int, keys: list[str]) -> DataFrame:
+    """Exact number of shared items of each candidate pair.
+
+    No item of ``u``'s prefix is in ``v``'s tail, as ``u``'s prefix ends first.  Besides the
+    prefix items in common, only the few items of ``u``'s tail are looked up among ``v``'s.
+    """
+    matches = min(PREFIX_MATCHES, min_shared)
+    placed = placed_items(pairs, min_shared - matches, keys)
+    met = _prefix_matches(placed, matches, keys)
+    if min_shared == matches:  # prefixes are whole sets
+        return met.withColumnRenamed("n_prefix", "n_shared")
+    tails = placed.where(f"NOT coalesce({IN_PREFIX}, false)").select(
+        *keys, F.col("user_id").alias("u"), "item_id", F.col("end_item").isNotNull().alias("_end"))
+    held = pairs.select(*keys, F.col("user_id").alias("v"), "item_id", F.lit(1).alias("_held"))
+    # one row of each pair stays even if none of the tail is shared
+    return met.join(tails, [*keys, "u"]).join(held, [*keys, "v", "item_id"], "left").where("_held = 1 OR _end") \
+        .groupBy(*keys, "u", "v").agg((F.first("n_prefix") + F.count("_held")).alias("n_shared"))
 
 
 def shared_items(pairs: DataFrame, candidates: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -141,9 +177,8 @@ def cooccurrence_edges(interactions: DataFrame, min_shared: int = 7, keys: Seque
         raise ValueError("min_shared must be at least 1")
     keys = list(keys)
     pairs = _distinct_pairs(interactions, keys)
-    overlaps = verified_overlaps(pairs, candidate_pairs(pairs, min_shared, keys), keys)
-    return overlaps.where(F.col("n_shared") >= min_shared).select(
-        *keys, F.col("u").alias("src"), F.col("v").alias("dst"), F.col("n_shared").cast("bigint")
+    return _overlaps(pairs, min_shared, keys).where(F.col("n_shared") >= min_shared).select(
+        *keys, F.least("u", "v").alias("src"), F.greatest("u", "v").alias("dst"), F.col("n_shared").cast("bigint")
     )
 
 

@@ -31,3 +31,20 @@ def test_edges_and_partial_candidates_miss_no_pair(spark, min_shared):
     found = [tuple(r) for r in cooccurrence.candidate_pairs(pairs, min_shared, of=some).collect()]
     assert len(found) == len(set(found)) and all(u < v and (u % 7 == 0 or v % 7 == 0) for u, v in found)
     assert {(u, v) for u, v, _ in want if u % 7 == 0 or v % 7 == 0} <= set(found)
+
+
+def test_a_viewer_of_everything_comes_second_in_its_pairs(spark):
+    """Pairs are dealt out by their first viewer, so one viewer who meets all others must not be it."""
+    sets = {u: set(range(u, u + 7)) for u in range(10, 50)} | {u: {100, 101} for u in range(60, 80)} | {1: set(range(200))}
+    placed = cooccurrence.placed_items(frame(spark, sets), 2)
+    found = {(r["u"], r["v"]) for r in cooccurrence._prefix_matches(placed, 2, []).collect()}
+    assert {(u, 1) for u in range(10, 50)} <= found and all(u != 1 for u, _ in found)
+
+
+def test_overlap_looks_up_few_items_of_a_pair(spark):
+    """Two viewers share 300 items: only the five most common ones are looked up, the rest are counted as they meet."""
+    sets = {1: set(range(300)), 2: set(range(301))}
+    plan = cooccurrence.cooccurrence_edges(frame(spark, sets), 7)
+    assert [tuple(r) for r in plan.collect()] == [(1, 2, 300)]
+    placed = cooccurrence.placed_items(frame(spark, sets), 5)
+    assert placed.where(f"NOT coalesce({cooccurrence.IN_PREFIX}, false)").groupBy("user_id").count().where("count != 5").count() == 0

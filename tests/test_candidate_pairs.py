@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from bridgewise.operators import cooccurrence
+from bridgewise.plans import corating
 
 
 def frame(spark, sets):
@@ -48,3 +49,14 @@ def test_overlap_looks_up_few_items_of_a_pair(spark):
     assert [tuple(r) for r in plan.collect()] == [(1, 2, 300)]
     placed = cooccurrence.placed_items(frame(spark, sets), 5)
     assert placed.where(f"NOT coalesce({cooccurrence.IN_PREFIX}, false)").groupBy("user_id").count().where("count != 5").count() == 0
+
+
+def test_link_support_stores_links_only(spark, tmp_path, monkeypatch):
+    """The ratings are by far the larger table, so no copy of them is kept."""
+    rows = [(u, i, i) for u in (1, 2, 3) for i in range(7 + u)]
+    spark.createDataFrame(rows, "user_id bigint, video_id bigint, rating_id bigint").write.parquet(f"{tmp_path}/ratings.parquet")
+    stored = []
+    monkeypatch.setattr(corating, "materialize", lambda df: stored.append(df.columns) or df)
+    found = {tuple(r) for r in corating.video_link_support(spark, str(tmp_path)).collect()}
+    assert found == {(i, 3, 0) for i in range(8)} | {(8, 1, 0)}
+    assert stored == [["src", "dst", "n_shared"]]

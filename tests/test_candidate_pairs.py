@@ -60,3 +60,8 @@ def test_link_support_stores_links_only(spark, tmp_path, monkeypatch):
     found = {tuple(r) for r in corating.video_link_support(spark, str(tmp_path)).collect()}
     assert found == {(i, 3, 0) for i in range(8)} | {(8, 1, 0)}
     assert stored == [["src", "dst", "n_shared"]]
+
+
+def test_more_pairs_are_counted_by_more_tasks():
+    assert cooccurrence.counting_tasks(10, 8) == 8
+    assert cooccurrence.counting_tasks(3_000_000_001, 8) == 1501

@@ -59,3 +59,13 @@ def test_cooccurrence_matches_naive_join(spark):
                 n = len(items[a] & items[b])
                 counts[n] = counts.get(n, 0) + 1
     assert {k: v[0] for k, v in hist.items()} == counts
+
+
+def test_ids_of_a_record_are_matched_few_times(spark):
+    """Matching the id fields takes most of the time of reading an export, so the status is not worked out for each id again."""
+    from bridgewise.sources.export_lines import parse_rating_lines
+
+    lines = spark.createDataFrame([(1, 1, "user,item"), (1, 2, "5,6,1.0"), (1, 3, "x,6"), (1, 4, "")], "file_id bigint, line_no bigint, value string")
+    found = parse_rating_lines(lines).where("user_id IS NOT NULL AND item_id IS NOT NULL")
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 5, 6)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 6

@@ -71,17 +71,37 @@ class Workspace:
     ``roots x vertices``.
     """
 
-    def __init__(self, slots: int, n: int, weight: np.ndarray | None = None):
-        self.slots, self.n = slots, n
-        self.weight = np.ones(n) if weight is None else weight
+    def __init__(self, slots: int, n: int):
+        self.n = n
+        self.base = np.arange(slots) * n  # the key of a slot's vertex v is base + v
         self.level = np.full(slots * n, -1, dtype=np.int32)
         self.npar = np.zeros(slots * n, dtype=np.int64)
-        self.w = np.tile(self.weight, slots)
+        self.w = np.ones(slots * n)
+
+    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot and the vertex of each key."""
+        return np.divmod(keys, self.n)
 
     def reset(self, keys: np.ndarray) -> None:
         self.level[keys] = -1
         self.npar[keys] = 0
-        self.w[keys] = self.weight[keys % self.n]
+        self.w[keys] = 1
+
+
+class PartWorkspace(Workspace):
+    """Arrays for one block of roots that hold only the part of the graph around each root."""
+
+    def __init__(self, roots: np.ndarray, start: np.ndarray, size: np.ndarray, weight: np.ndarray):
+        own = size[roots]
+        self.base = np.cumsum(own) - own - start[roots]
+        self.slot = np.repeat(np.arange(roots.size), own)
+        self.level = np.full(self.slot.size, -1, dtype=np.int32)
+        self.npar = np.zeros(self.slot.size, dtype=np.int64)
+        self.w = weight[np.arange(self.slot.size) - self.base[self.slot]]
+
+    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slot = self.slot[keys]
+        return slot, keys - self.base[slot]
 
 
 @dataclass
@@ -97,12 +117,12 @@ class BlockTraversal:
 
     def weights_and_credits(self):
         """Yield ``(level, credit)`` from the deepest level up; credit per DAG edge."""
-        n, w, npar = self.ws.n, self.ws.w, self.ws.npar
+        base, w, npar = self.ws.base, self.ws.w, self.ws.npar
         for lev in reversed(self.levels):
-            key = lev.row * n + lev.child
+            own = base[lev.row]
+            key = own + lev.child
             credit = w[key] / npar[key]
-            parents, inverse = np.unique(lev.row * n + lev.parent, return_inverse=True)
-            w[parents] += np.bincount(inverse, weights=credit)
+            np.add.at(w, own + lev.parent, credit)
             yield lev, credit
 
     def release(self) -> None:
@@ -111,12 +131,11 @@ class BlockTraversal:
 
 def traverse_block(csr: CSR, roots: np.ndarray, ws: Workspace | None = None) -> BlockTraversal:
     """BFS from every root in ``roots`` at once, recording each level's DAG edges."""
-    n = csr.n
     b = roots.size
-    ws = ws or Workspace(b, n)
+    ws = ws or Workspace(b, csr.n)
     level, npar = ws.level, ws.npar
     rows = np.arange(b, dtype=np.int64)
-    root_keys = rows * n + roots
+    root_keys = ws.base[:b] + roots
     level[root_keys] = 0
     fr_row, fr_v = rows, roots.astype(np.int64)
     levels = []
@@ -132,7 +151,7 @@ def traverse_block(csr: CSR, roots: np.ndarray, ws: Workspace | None = None) ->
         rep_par = np.repeat(fr_v, deg)
         pos = np.repeat(start - (np.cumsum(deg) - deg), deg) + np.arange(total)
         child = csr.indices[pos]
-        key = rep_row * n + child
+        key = ws.base[rep_row] + child
         fresh = level[key] == -1
         if not fresh.any():
             break
@@ -143,7 +162,7 @@ def traverse_block(csr: CSR, roots: np.ndarray, ws: Workspace | None = None) ->
         npar[uniq] = counts
         touched.append(uniq)
         levels.append(Level(rep_row, rep_par, child, pos, depth))
-        fr_row, fr_v = uniq // n, uniq % n
+        fr_row, fr_v = ws.split(uniq)
     return BlockTraversal(roots.astype(np.int64), levels, ws, np.concatenate(touched))
 
 
@@ -155,23 +174,42 @@ def block_size_for(csr: CSR, state_cells: int = 4_000_000, edge_entries: int = 8
     return int(max(1, min(cap, state_cells // max(csr.n, 1), edge_entries // max(2 * csr.m, 1))))
 
 
-def edge_scores(csr: CSR, roots: np.ndarray, weight: np.ndarray, times: np.ndarray) -> np.ndarray:
+def separate_parts(csr: CSR) -> np.ndarray:
+    """A number for each vertex, ascending, so that no edge joins vertices with different numbers.
+
+    A part ends wherever no edge leads from the vertices up to there to later ones.
+    """
+    crossing = np.cumsum(np.bincount(np.minimum(csr.eu, csr.ev), minlength=csr.n) - np.bincount(np.maximum(csr.eu, csr.ev), minlength=csr.n))
+    return np.cumsum(crossing == 0) - (crossing == 0)
+
+
+def edge_scores(csr: CSR, roots: np.ndarray, weight: np.ndarray, times: np.ndarray,
+                state_cells: int = 1_000_000, edge_entries: int = 2_000_000) -> np.ndarray:
     """Sum over ``roots`` of credit carried by each undirected edge (not halved).
 
     A vertex counts as ``weight`` vertices where credit starts, and as ``times`` roots.
+    Roots cost as much as the separate part of the graph that they lie in, however large the
+    rest is, if the vertices of a part are numbered in a row, and so are its edges.
     """
     acc = np.zeros(csr.m, dtype=np.float64)
-    bs = block_size_for(csr)
-    ws = Workspace(min(bs, max(roots.size, 1)), csr.n, weight)
-    for i in range(0, roots.size, bs):
-        trav = traverse_block(csr, roots[i:i + bs], ws)
+    part = separate_parts(csr)
+    start = np.searchsorted(part, part)
+    size = np.searchsorted(part, part, "right") - start
+    entries = 2 * np.bincount(part[csr.eu])[part]
+    roots = np.sort(roots)
+    # a block takes roots until its workspace or the edges it expands are full
+    load = np.maximum(size / state_cells, entries / edge_entries)[roots]
+    block = (np.cumsum(load) - load).astype(np.int64)
+    for own in np.split(roots, np.flatnonzero(np.diff(block)) + 1) if roots.size else ():
+        trav = traverse_block(csr, own, PartWorkspace(own, start, size, weight))
         eids, credits = [], []
         for lev, credit in trav.weights_and_credits():
             eids.append(csr.eid[lev.pos])
-            credits.append(credit * times[trav.roots[lev.row]])
+            credits.append(credit * times[own[lev.row]])
         if eids:
-            acc += np.bincount(np.concatenate(eids), weights=np.concatenate(credits), minlength=csr.m)
-        trav.release()
+            eids = np.concatenate(eids)
+            first, end = eids.min(), eids.max() + 1
+            acc[first:end] += np.bincount(eids - first, weights=np.concatenate(credits))
     return acc
 
 

@@ -343,16 +343,17 @@ def _broadcast_scores(edges: DataFrame, roots: DataFrame | None) -> DataFrame:
     a, b = split.a[alone], split.b[alone]
     carried = split.roots[a] * split.weight[b] + split.roots[b] * split.weight[a]
     bridges = spark.createDataFrame(pa.table({"src": src[alone], "dst": dst[alone], "partial": carried})).where("partial > 0")
-    csr = bfs_kernel.build_csr(split.a[~alone], split.b[~alone])
-    sent = spark.sparkContext.broadcast((csr, split.weight[csr.ids], split.roots[csr.ids], src[~alone], dst[~alone]))
+    # copies are numbered block by block, and so are the edges here
+    rest = np.flatnonzero(~alone)
+    rest = rest[np.argsort(split.block[rest], kind="stable")]
+    csr = bfs_kernel.build_csr(split.a[rest], split.b[rest])
+    sent = spark.sparkContext.broadcast((csr, split.weight[csr.ids], split.roots[csr.ids], src[rest], dst[rest]))
     parts = max(1, min(default_parallelism(spark) * 4, (csr.n + 63) // 64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csr, weight, times, src, dst = sent.value
-        acc = np.zeros(csr.m)
-        for batch in batches:
-            own = batch.column(0).to_numpy()
-            acc += bfs_kernel.edge_scores(csr, own[times[own] > 0], weight, times)
+        own = np.concatenate([np.empty(0, np.int64), *(batch.column(0).to_numpy() for batch in batches)])
+        acc = bfs_kernel.edge_scores(csr, own[times[own] > 0], weight, times)
         found = np.flatnonzero(acc)
         yield pa.record_batch([pa.array(src[found]), pa.array(dst[found]), pa.array(acc[found])], ["src", "dst", "partial"])
 

@@ -85,3 +85,16 @@ def test_blocks_between_cut_vertices_keep_all_scores():
         assert dict(zip(edges, scores.tolist())) == pytest.approx({e: float(s) for e, s in brute_betweenness(edges).items()})
         alone = np.bincount(split.block)[split.block] == 1
         assert (scores[alone] == (split.weight[split.a] * split.weight[split.b])[alone]).all()
+
+
+def test_scoring_many_small_parts_takes_no_more_steps_than_their_size_asks_for(monkeypatch):
+    """Triangles score 1 on each edge, and many of them are traversed at once however large the graph is."""
+    steps = []
+    traverse = bfs_kernel.traverse_block
+    monkeypatch.setattr(bfs_kernel, "traverse_block", lambda csr, roots, ws: steps.append(roots.size) or traverse(csr, roots, ws))
+    for n in (2_000, 20_000):
+        first = np.arange(n) * 3
+        csr = bfs_kernel.build_csr(np.concatenate([first, first, first + 1]), np.concatenate([first + 1, first + 2, first + 2]))
+        steps.clear()
+        assert (bfs_kernel.edge_scores(csr, np.arange(csr.n), np.ones(csr.n), np.ones(csr.n)) / 2 == 1).all()
+        assert sum(steps) == csr.n and min(steps) > 1_000
